@@ -142,7 +142,7 @@ def _student_rooms(db: School) -> tuple[DataFrame, DataFrame]:
     return known, held
 
 
-def _with_student_state(db: School, requests: DataFrame) -> DataFrame:
+def with_student_state(db: School, requests: DataFrame) -> DataFrame:
     """Add _housed (NULL for an unknown student) and _here (holds the requested room)."""
     known, held = _student_rooms(db)
     req = requests.join(known, "stu_id", "left")
@@ -158,7 +158,7 @@ def assign_dormitory(db: School, requests: DataFrame) -> tuple[DataFrame, DataFr
     Returns (outcomes, new student table, new dormitory table).
     """
     rooms = db.dormitory.select("dorm_id", "capacity", "residents")
-    req = _with_student_state(db, requests.select("seq", "stu_id", "dorm_id")).join(rooms, "dorm_id", "left")
+    req = with_student_state(db, requests.select("seq", "stu_id", "dorm_id")).join(rooms, "dorm_id", "left")
     unknown = F.col("stu_id").isNull() | F.col("_housed").isNull()
     eligible = ~unknown & ~F.col("_here") & ~F.col("_housed")
     req = count_prior(mark_deferred(req, eligible, ["stu_id"]), "dorm_id")

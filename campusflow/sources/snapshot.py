@@ -17,20 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_PUBLISHED"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create ``path`` with ``text``; fails if it already exists."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     out = fs.create(jpath, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -39,7 +39,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     stream = fs.open(jpath)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
@@ -56,7 +56,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
