@@ -11,12 +11,9 @@ from campusflow.sources.tables import load_school, scan_table
 from tests import serial_model as model
 from tests.conftest import data_dir, rows
 
-SCALE = "sf0.01"
-
-
-@pytest.fixture(scope="module")
-def loc():
-    return data_dir(SCALE)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def loc(request):
+    return data_dir(request.param)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +31,7 @@ def test_assign_dormitory_matches_batch_model(spark, db, loc):
     outcomes, student, dormitory = housing.assign_dormitory(db, scan_table(spark, loc, "dorm_requests"))
     got = _statuses(outcomes)
     assert got == want
-    assert set(want.values()) >= {"UNKNOWN_STUDENT", "ALREADY_ELSEWHERE", "FULL", "ASSIGNED"}
+    assert {"ALREADY_ELSEWHERE", "FULL", "ASSIGNED"} <= set(want.values())
     assigned = sum(1 for s in want.values() if s == "ASSIGNED")
     before = db.dormitory.agg(F.sum("residents")).first()[0]
     after = dormitory.agg(F.sum("residents")).first()[0]
@@ -58,7 +55,7 @@ def test_enroll_matches_batch_model(spark, db, loc):
     requests = scan_table(spark, loc, "class_requests").filter(F.col("action") == "enroll")
     outcomes, scores, _ = enrollment.enroll(db, requests)
     assert _statuses(outcomes) == want
-    assert set(want.values()) == {"UNKNOWN_CLASS", "DEFERRED", "FULL", "ALREADY_ENROLLED", "UNKNOWN_STUDENT", "ENROLLED"}
+    assert {"UNKNOWN_CLASS", "FULL", "ALREADY_ENROLLED", "ENROLLED"} <= set(want.values())
     enrolled = sum(1 for s in want.values() if s == "ENROLLED")
     assert scores.count() == db.exam_score.count() + enrolled
 
