@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.operators.capacity import count_prior, mark_deferred
+from campusflow.operators.capacity import add_to_counter, count_prior, mark_deferred
 from campusflow.sources.tables import School
 
 
@@ -193,20 +193,6 @@ def apply_assignments(db: School, assigned: DataFrame) -> tuple[DataFrame, DataF
     return student, dormitory
 
 
-def add_to_counter(table: DataFrame, deltas: DataFrame, key: str, counter: str) -> DataFrame:
-    """Add ``deltas`` (key, _delta) to ``counter`` on every row of ``table`` with that key.
-
-    NULL counters stay NULL and keys missing from ``table`` change nothing.
-    """
-    summed = deltas.groupBy(key).agg(F.sum("_delta").alias("_delta"))
-    return table.join(summed, key, "left").select(
-        *[
-            ((F.col(c) + F.coalesce("_delta", F.lit(0))).cast(table.schema[c].dataType).alias(c) if c == counter else F.col(c))
-            for c in table.columns
-        ]
-    )
-
-
 def admit_students(db: School, admissions: DataFrame, capped: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Insert new student records and keep stored room occupancy in step.
 

@@ -40,7 +40,7 @@ def column_rules(table: str) -> list[tuple[str, str, Column]]:
     return rules
 
 
-def _failed_rules(table: str) -> Column:
+def failed_rules(table: str) -> Column:
     checks = [
         F.when(bad, F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule")))
         for col, rule, bad in column_rules(table)
@@ -66,7 +66,7 @@ def check_columns(db: School) -> DataFrame:
                 F.lit(table).alias("table_name"),
                 F.col(first_column(table)).cast("string").alias("key_1"),
                 _key_2(table).alias("key_2"),
-                F.explode(_failed_rules(table)).alias("f"),
+                F.explode(failed_rules(table)).alias("f"),
             )
             .select("table_name", "key_1", "key_2", "f.column_name", "f.rule")
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from campusflow.functions.idcard import id_card_problem
+from campusflow.functions.idcard import CHECK_CHARACTERS, CHECK_WEIGHTS, id_card_problem
 from campusflow.sources.tables import School
 
 STUDENT_ROUTINES = ("score_summary", "class_score")
@@ -34,8 +34,6 @@ def id_card_validation(db: School) -> DataFrame:
 
 
 def _id_card_validation_sql() -> str:
-    from campusflow.functions.idcard import CHECK_CHARACTERS, CHECK_WEIGHTS
-
     weighted = " + ".join(
         f"CAST(substr(id_card, {i + 1}, 1) AS INTEGER) * {w}" for i, w in enumerate(CHECK_WEIGHTS)
     )

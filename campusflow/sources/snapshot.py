@@ -11,6 +11,7 @@ object stores and local disk.  Assumes a single writer per location.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,10 +84,14 @@ def publish(spark: SparkSession, location: str, version: str, tables: dict[str,
     root = version_path(location, version)
     if path_exists(spark, root):
         raise FileExistsError(f"version {version} already exists under {location}")
-    counts: dict[str, int] = {}
-    for name, df in tables.items():
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         df.write.mode("errorifexists").parquet(f"{root}/{name}")
-        counts[name] = spark.read.parquet(f"{root}/{name}").count()
+        return name, spark.read.parquet(f"{root}/{name}").count()
+
+    # Tables are independent, so they are written as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = dict(pool.map(write, tables.items()))
     write_text(spark, f"{root}/{MARKER}", json.dumps({"version": version, "tables": counts}))
     return counts
 

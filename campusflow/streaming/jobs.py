@@ -20,7 +20,8 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from campusflow.functions.numbers import utc_day
 from campusflow.operators import enrollment, settle
-from campusflow.operators.housing import add_to_counter, apply_assignments
+from campusflow.operators.capacity import add_to_counter
+from campusflow.operators.housing import apply_assignments
 from campusflow.sources.schema import REQUEST_SCHEMAS, SCHOOL_SCHEMAS
 from campusflow.sources.tables import School, load_school
 from campusflow.streaming.batchlog import BatchLog, run_to_end, stream_table
@@ -41,6 +42,9 @@ OUTCOME_SCHEMAS = {
 }
 
 
+ASSIGNED = StructType([StructField("stu_id", StringType()), StructField("dorm_id", StringType())])
+
+
 def _deltas(log: BatchLog, name: str, key: str) -> DataFrame:
     return log.read(name, DELTA).withColumnRenamed("key", key)
 
@@ -66,7 +70,8 @@ def enrollment_version(base: School, log: BatchLog) -> School:
 
 
 def enroll_stream(
-    spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Enrolment requests applied as they arrive; returns every outcome so far."""
     work = _work(spark, "enroll_stream", work)
@@ -85,7 +90,7 @@ def enroll_stream(
         }
 
     src = stream_table(spark, source or location, "class_requests", REQUEST_SCHEMAS["class_requests"], files_per_trigger)
-    run_to_end(src, work, handle)
+    run_to_end(src, work, handle, {"outcomes": OUTCOME_SCHEMAS["enroll"], "exam_score_added": SCHOOL_SCHEMAS["exam_score"], "headcount_delta": DELTA}, compact_every)
     return log.read("outcomes", OUTCOME_SCHEMAS["enroll"])
 
 
@@ -94,7 +99,7 @@ def enroll_stream(
 
 def housing_version(base: School, log: BatchLog) -> School:
     """Student and dormitory tables after every published room or admission batch."""
-    assigned = log.read("assigned", _schema(("stu_id", StringType()), ("dorm_id", StringType())))
+    assigned = log.read("assigned", ASSIGNED)
     added = log.read("student_added", SCHOOL_SCHEMAS["student"])
     student, _ = apply_assignments(base, assigned)
     dormitory = add_to_counter(base.dormitory, _deltas(log, "residents_delta", "dorm_id"), "dorm_id", "residents")
@@ -102,7 +107,8 @@ def housing_version(base: School, log: BatchLog) -> School:
 
 
 def dorm_assign_stream(
-    spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Room requests applied as they arrive; returns every outcome so far."""
     work = _work(spark, "dorm_assign_stream", work)
@@ -120,12 +126,14 @@ def dorm_assign_stream(
         }
 
     src = stream_table(spark, source or location, "dorm_requests", REQUEST_SCHEMAS["dorm_requests"], files_per_trigger)
-    run_to_end(src, work, handle)
+    schemas = {"outcomes": OUTCOME_SCHEMAS["dorm"], "assigned": ASSIGNED, "residents_delta": DELTA}
+    run_to_end(src, work, handle, schemas, compact_every)
     return log.read("outcomes", OUTCOME_SCHEMAS["dorm"])
 
 
 def admission_stream_capped(
-    spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
     """New student records inserted as they arrive, refusing full rooms."""
     work = _work(spark, "admission_stream_capped", work)
@@ -143,12 +151,14 @@ def admission_stream_capped(
         }
 
     src = stream_table(spark, source or location, "admissions", REQUEST_SCHEMAS["admissions"], files_per_trigger)
-    run_to_end(src, work, handle)
+    schemas = {"outcomes": OUTCOME_SCHEMAS["dorm"], "student_added": SCHOOL_SCHEMAS["student"], "residents_delta": DELTA}
+    run_to_end(src, work, handle, schemas, compact_every)
     return log.read("outcomes", OUTCOME_SCHEMAS["dorm"])
 
 
 def occupancy_stream(
-    spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Room occupancy kept current as new student records arrive, with no capacity limit.
 
@@ -179,7 +189,7 @@ def occupancy_stream(
         return {"accepted": accepted, "room_updates": updated}
 
     src = stream_table(spark, source or location, "admissions", REQUEST_SCHEMAS["admissions"], files_per_trigger)
-    run_to_end(src, work, handle)
+    run_to_end(src, work, handle, {"accepted": accepted_schema}, compact_every)
     return totals(log.read("accepted", accepted_schema))
 
 
@@ -187,7 +197,8 @@ def occupancy_stream(
 
 
 def transfer_counts_stream(
-    spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Transfer requests applied to headcounts as they arrive, each delta once.
 
@@ -206,7 +217,7 @@ def transfer_counts_stream(
         return {"outcomes": outcomes, "headcount_delta": deltas}
 
     src = stream_table(spark, source or location, "class_requests", REQUEST_SCHEMAS["class_requests"], files_per_trigger)
-    run_to_end(src, work, handle)
+    run_to_end(src, work, handle, {"outcomes": OUTCOME_SCHEMAS["transfer"], "headcount_delta": DELTA}, compact_every)
     return log.read("outcomes", OUTCOME_SCHEMAS["transfer"])
 
 
@@ -216,7 +227,8 @@ def registration_version(base: School, log: BatchLog) -> School:
 
 
 def section_registration_stream(
-    spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Section registrations handled one at a time as they arrive."""
     work = _work(spark, "section_registration_stream", work)
@@ -230,7 +242,8 @@ def section_registration_stream(
         return {"outcomes": outcomes, "class_section_added": enrollment.registration_rows(batch, outcomes)}
 
     src = stream_table(spark, source or location, "section_requests", REQUEST_SCHEMAS["section_requests"], files_per_trigger)
-    run_to_end(src, work, handle)
+    schemas = {"outcomes": OUTCOME_SCHEMAS["register"], "class_section_added": SCHOOL_SCHEMAS["class_section"]}
+    run_to_end(src, work, handle, schemas, compact_every)
     return log.read("outcomes", OUTCOME_SCHEMAS["register"])
 
 
@@ -238,7 +251,8 @@ def section_registration_stream(
 
 
 def inquiry_window_counts(
-    spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Portal calls per routine in tumbling UTC hours of client time, late calls included.
 
@@ -251,46 +265,32 @@ def inquiry_window_counts(
     src = stream_table(spark, source or location, "inquiries", REQUEST_SCHEMAS["inquiries"], files_per_trigger)
     counts = src.groupBy(F.window("called_at", "1 hour"), "routine").agg(F.count(F.lit(1)).alias("n"))
     log = BatchLog(spark, f"{work}/log")
+    schema = _schema(
+        ("window_start", TimestampType()),
+        ("window_end", TimestampType()),
+        ("routine", StringType()),
+        ("n", LongType()),
+        ("batch_id", LongType()),
+    )
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        if log.is_published(batch_id):
-            return
-        log.publish(
-            batch_id,
-            {
-                "updates": batch.select(
-                    F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"),
-                    "routine",
-                    "n",
-                    F.lit(batch_id).cast("long").alias("batch_id"),
-                )
-            },
+    def handle(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        updates = batch.select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "routine",
+            "n",
+            F.lit(batch_id).cast("long").alias("batch_id"),
         )
+        return {"updates": updates}
 
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(each)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    updates = log.read(
-        "updates",
-        _schema(
-            ("window_start", TimestampType()),
-            ("window_end", TimestampType()),
-            ("routine", StringType()),
-            ("n", LongType()),
-            ("batch_id", LongType()),
-        ),
-    )
+    run_to_end(counts, work, handle, {"updates": schema}, compact_every, output_mode="update")
+    updates = log.read("updates", schema)
     return updates.groupBy("window_start", "window_end", "routine").agg(F.max("n").alias("n"))
 
 
 def section_demand_stream(
-    spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Enrolment requests and exact distinct students per (class_id, UTC day), as requests arrive.
 
@@ -312,7 +312,7 @@ def section_demand_stream(
         return {"requests": counts, "students": fresh}
 
     src = stream_table(spark, source or location, "class_requests", REQUEST_SCHEMAS["class_requests"], files_per_trigger)
-    run_to_end(src, work, handle)
+    run_to_end(src, work, handle, {"requests": counts_schema, "students": triples_schema}, compact_every)
     requests = log.read("requests", counts_schema).groupBy("class_id", "day").agg(F.sum("n").alias("n_requests"))
     students = log.read("students", triples_schema).groupBy("class_id", "day").agg(F.count(F.lit(1)).alias("n_students"))
     cond = requests["class_id"].eqNullSafe(students["class_id"]) & (requests["day"] == students["day"])

@@ -42,16 +42,16 @@ def _write(path, part, order):
     os.utime(path, (1_700_000_000 + order, 1_700_000_000 + order))
 
 
-def _run_twice(spark, job, table):
+def _run_twice(spark, job, table, **options):
     staging = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
     work = tempfile.mkdtemp(prefix="stream-work-", dir="/tmp")
     pieces = _split(table, staging)
     for i, (path, part) in enumerate(pieces[:-1]):
         _write(path, part, i)
-    job(spark, data_dir(SCALE), work=work, source=staging, files_per_trigger=1).count()
+    job(spark, data_dir(SCALE), work=work, source=staging, files_per_trigger=1, **options).count()
     path, part = pieces[-1]
     _write(path, part, len(pieces))
-    return job(spark, data_dir(SCALE), work=work, source=staging, files_per_trigger=1)
+    return job(spark, data_dir(SCALE), work=work, source=staging, files_per_trigger=1, **options)
 
 
 def _by_seq(df, cols):
@@ -75,6 +75,13 @@ def test_enroll_stream_equals_settled(spark, db):
     assert _by_seq(streamed, cols) == _by_seq(batch, cols)
 
 
+def test_compacted_log_reads_the_same(spark, db):
+    streamed = _run_twice(spark, jobs.dorm_assign_stream, "dorm_requests", compact_every=1)
+    batch, _, _ = settle.assign_dormitory_settled(db, scan_table(spark, data_dir(SCALE), "dorm_requests"))
+    cols = ["stu_id", "dorm_id", "status"]
+    assert _by_seq(streamed, cols) == _by_seq(batch, cols)
+
+
 def test_dorm_assign_stream_equals_settled(spark, db):
     streamed = _run_twice(spark, jobs.dorm_assign_stream, "dorm_requests")
     batch, _, _ = settle.assign_dormitory_settled(db, scan_table(spark, data_dir(SCALE), "dorm_requests"))
