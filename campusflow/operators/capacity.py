@@ -60,3 +60,15 @@ def add_to_counter(table: DataFrame, deltas: DataFrame, key: str, counter: str)
             for c in table.columns
         ]
     )
+
+
+def raise_on_rejection(outcomes: DataFrame, accepted: Sequence[str], key: str = "seq") -> DataFrame:
+    """Fail the job when any outcome's status is not in ``accepted``.
+
+    For callers that want a rejected request to stop the batch rather than
+    be reported: evaluation raises an error naming the request and status.
+    """
+    ok = F.col("status").isin(*accepted)
+    message = F.concat(F.lit("request "), F.col(key).cast("string"), F.lit(" rejected: "), F.col("status"))
+    # The check is folded into status itself, so it cannot be pruned away.
+    return outcomes.withColumn("status", F.when(ok, F.col("status")).otherwise(F.raise_error(message).cast("string")))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.operators.capacity import add_to_counter, count_prior, mark_deferred
+from campusflow.sources.changes import update_by_key
 from campusflow.sources.tables import School
 
 
@@ -182,14 +183,10 @@ def assign_dormitory(db: School, requests: DataFrame) -> tuple[DataFrame, DataFr
 
 def apply_assignments(db: School, assigned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New (student, dormitory) tables after housing ``assigned`` (stu_id, dorm_id), one room per student."""
-    moves = assigned.select("stu_id", F.col("dorm_id").alias("_new_room"))
-    student = db.student.join(moves, "stu_id", "left").select(
-        *[
-            (F.coalesce("_new_room", "dorm_id").alias("dorm_id") if c == "dorm_id" else F.col(c))
-            for c in db.student.columns
-        ]
+    student = update_by_key(db.student, assigned.select("stu_id", "dorm_id"), "stu_id")
+    dormitory = add_to_counter(
+        db.dormitory, assigned.groupBy("dorm_id").agg(F.count(F.lit(1)).alias("_delta")), "dorm_id", "residents"
     )
-    dormitory = add_to_counter(db.dormitory, assigned.groupBy("dorm_id").agg(F.count(F.lit(1)).alias("_delta")), "dorm_id", "residents")
     return student, dormitory
 
 

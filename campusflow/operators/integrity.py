@@ -284,6 +284,36 @@ def reference_counts(db: School, table: str) -> DataFrame:
     return reduce(lambda a, b: a.join(b, key, "full"), refs) if refs else None
 
 
+def restrict_delete(db: School, table: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Delete the rows of ``table`` whose key is in ``keys`` (one ``key`` column) unless referenced.
+
+    One outcome per requested key: the key, n_refs (child rows naming it,
+    repeats included) and status UNKNOWN_KEY, REFERENCED or DELETED.
+    Returns (outcomes, new table).
+    """
+    key = first_column(table)
+    df = db.table(table)
+    held = df.select(F.col(key).alias("_held")).filter(F.col("_held").isNotNull()).distinct()
+    refs = reference_counts(db, table)
+    asked = keys.select(F.col("key").alias(key)).distinct()
+    if refs is not None:
+        counted = [c for c in refs.columns if c != key]
+        total = reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0)) for c in counted])
+        asked = asked.join(refs.select(key, total.alias("n_refs")), key, "left")
+    else:
+        asked = asked.withColumn("n_refs", F.lit(0))
+    decided = asked.join(held, asked[key] == held["_held"], "left").select(
+        F.col(key).alias("key"),
+        F.coalesce("n_refs", F.lit(0)).cast("long").alias("n_refs"),
+        F.when(F.col("_held").isNull(), F.lit("UNKNOWN_KEY"))
+        .when(F.coalesce("n_refs", F.lit(0)) > 0, F.lit("REFERENCED"))
+        .otherwise(F.lit("DELETED"))
+        .alias("status"),
+    )
+    gone = decided.filter(F.col("status") == "DELETED").select(F.col("key").alias(key))
+    return decided, df.join(gone, key, "left_anti")
+
+
 def purge_unused_courses(db: School) -> tuple[DataFrame, DataFrame]:
     """Decide, per course row, whether it may be deleted.
 

@@ -225,3 +225,14 @@ def test_empty_tables(spark):
     assert grades.grade_distribution(db).count() == 0
     assert reports.course_average(db).first()["avg_score"] is None
     assert payroll.monthly_payroll_totals(db).count() == 0
+
+
+def test_rejection_can_fail_the_batch(spark, db):
+    from pyspark.errors import PySparkException
+
+    from campusflow.operators.capacity import raise_on_rejection
+
+    req = _req(spark, "seq long, stu_id string, class_id string", [(1, "S160004", "TC-2016-00")])
+    outcomes, _, _ = enrollment.enroll(db, req)
+    with pytest.raises(PySparkException, match="rejected: UNKNOWN_CLASS"):
+        raise_on_rejection(outcomes, ["ENROLLED"]).collect()

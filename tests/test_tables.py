@@ -137,3 +137,27 @@ def test_monthly_payroll_run_rerun_keeps_one_copy(spark):
     first = payroll_jobs.monthly_payroll_run(spark, loc).count()
     second = payroll_jobs.monthly_payroll_run(spark, loc).count()
     assert first == second == load_school(spark, loc).employee.count()
+
+
+def test_restrict_delete_and_update_by_key(spark):
+    from campusflow.sources.changes import create_tables, update_by_key
+
+    db = seed_school(spark)
+    keys = spark.createDataFrame([("11-101",), ("11-999",)], "key string")
+    outcomes, rooms = integrity.restrict_delete(db, "dormitory", keys)
+    assert {r["key"]: (r["status"], r["n_refs"]) for r in outcomes.collect()} == {
+        "11-101": ("REFERENCED", 2), "11-999": ("UNKNOWN_KEY", 0)
+    }
+    assert rooms.count() == 2
+    empty = seed_school(spark, student=[])
+    outcomes, rooms = integrity.restrict_delete(empty, "dormitory", keys)
+    assert {r["key"]: r["status"] for r in outcomes.collect()} == {"11-101": "DELETED", "11-999": "UNKNOWN_KEY"}
+    assert [r["dorm_id"] for r in rooms.collect()] == ["11-102"]
+    changes = spark.createDataFrame([("S160001", None), ("S999999", "11-102")], "stu_id string, dorm_id string")
+    updated = {r["stu_id"]: r["dorm_id"] for r in update_by_key(db.student, changes, "stu_id").collect()}
+    assert updated == {"S160001": None, "S160002": "11-101", "S160003": "11-102", "S160004": "11-102"}
+    where = tempfile.mkdtemp(prefix="create-", dir="/tmp")
+    assert len(create_tables(spark, where)) == 7
+    assert load_school(spark, where).student.count() == 0
+    with pytest.raises(FileExistsError):
+        create_tables(spark, where)
