@@ -57,6 +57,16 @@ def _work(spark: SparkSession, job: str, work: str | None) -> str:
     return work or run_folder(spark, job)
 
 
+def _only(table: DataFrame, keys: DataFrame, col: str, key_col: str | None = None) -> DataFrame:
+    """Rows of ``table`` whose ``col`` is among the ``key_col`` values of ``keys``.
+
+    A micro-batch names few students, rooms and sections, so its key set is
+    small and the semi-join filters the large tables before any shuffle.
+    """
+    wanted = keys.select(F.col(key_col or col).alias(col)).filter(F.col(col).isNotNull()).distinct()
+    return table.join(wanted, col, "left_semi")
+
+
 # Enrolment ------------------------------------------------------------------
 
 
@@ -80,7 +90,13 @@ def enroll_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         requests = batch.filter(F.col("action") == "enroll").select("seq", "stu_id", "class_id")
-        outcomes, _, _ = settle.enroll_settled(enrollment_version(base, log), requests)
+        db = enrollment_version(base, log)
+        db = db.with_tables(
+            student=_only(db.student, requests, "stu_id"),
+            exam_score=_only(db.exam_score, requests, "stu_id"),
+            class_section=_only(db.class_section, requests, "class_id"),
+        )
+        outcomes, _, _ = settle.enroll_settled(db, requests)
         outcomes = cut_lineage(outcomes)
         accepted = outcomes.filter(F.col("status") == "ENROLLED")
         return {
@@ -116,7 +132,10 @@ def dorm_assign_stream(
     log = BatchLog(spark, f"{work}/log")
 
     def handle(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        outcomes, _, _ = settle.assign_dormitory_settled(housing_version(base, log), batch.select("seq", "stu_id", "dorm_id"))
+        requests = batch.select("seq", "stu_id", "dorm_id")
+        db = housing_version(base, log)
+        db = db.with_tables(student=_only(db.student, requests, "stu_id"), dormitory=_only(db.dormitory, requests, "dorm_id"))
+        outcomes, _, _ = settle.assign_dormitory_settled(db, requests)
         outcomes = cut_lineage(outcomes)
         accepted = outcomes.filter(F.col("status") == "ASSIGNED")
         return {
@@ -141,7 +160,9 @@ def admission_stream_capped(
     log = BatchLog(spark, f"{work}/log")
 
     def handle(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        outcomes, _, _ = settle.admit_students_settled(housing_version(base, log), batch)
+        db = housing_version(base, log)
+        db = db.with_tables(student=_only(db.student, batch, "stu_id"), dormitory=_only(db.dormitory, batch, "dorm_id"))
+        outcomes, _, _ = settle.admit_students_settled(db, batch)
         outcomes = cut_lineage(outcomes)
         admitted = batch.join(outcomes.filter(F.col("status") == "ADMITTED").select("seq"), "seq", "left_semi")
         return {
@@ -181,8 +202,8 @@ def occupancy_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         earlier = log.read("accepted", accepted_schema)
-        on_file = base.student.select("stu_id").unionByName(earlier.select("stu_id"))
-        decided = cut_lineage(settle.accepted_admissions(on_file, base.dormitory, batch))
+        on_file = _only(base.student.select("stu_id").unionByName(earlier.select("stu_id")), batch, "stu_id")
+        decided = cut_lineage(settle.accepted_admissions(on_file, _only(base.dormitory, batch, "dorm_id"), batch))
         accepted = decided.filter(F.col("status") == "ADMITTED").select("seq", "stu_id", "dorm_id")
         touched = accepted.select("dorm_id").distinct()
         updated = totals(earlier.unionByName(accepted)).join(touched, "dorm_id", "left_semi")
@@ -211,7 +232,9 @@ def transfer_counts_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         requests = batch.filter(F.col("action") == "transfer").select("seq", "stu_id", "class_id")
-        outcomes, _ = enrollment.transfer_counts(base, requests)
+        scores = _only(base.exam_score, requests, "stu_id")
+        db = base.with_tables(exam_score=scores, class_section=_only(base.class_section, scores, "course_id"))
+        outcomes, _ = enrollment.transfer_counts(db, requests)
         outcomes = cut_lineage(outcomes)
         deltas = enrollment.transfer_deltas(outcomes).select(F.col("class_id").alias("key"), F.col("_delta").cast("long"))
         return {"outcomes": outcomes, "headcount_delta": deltas}
@@ -237,6 +260,11 @@ def section_registration_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         db = registration_version(base, log)
+        db = db.with_tables(
+            class_section=_only(db.class_section, batch, "class_id"),
+            employee=_only(db.employee, batch, "emp_id", "teacher_id"),
+            course=_only(db.course, batch, "course_id"),
+        )
         outcomes, _ = settle.register_class_settled(db, batch)
         outcomes = cut_lineage(outcomes)
         return {"outcomes": outcomes, "class_section_added": enrollment.registration_rows(batch, outcomes)}
@@ -305,7 +333,7 @@ def section_demand_stream(
     def handle(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         asked = batch.filter(F.col("action") == "enroll").select("class_id", utc_day(F.col("requested_at")).alias("day"), "stu_id")
         counts = asked.groupBy("class_id", "day").agg(F.count(F.lit(1)).alias("n"))
-        seen = log.read("students", triples_schema)
+        seen = _only(log.read("students", triples_schema), asked, "day")
         fresh = asked.filter(F.col("stu_id").isNotNull()).distinct()
         cond = fresh["class_id"].eqNullSafe(seen["class_id"]) & (fresh["day"] == seen["day"]) & (fresh["stu_id"] == seen["stu_id"])
         fresh = fresh.join(seen, cond, "left_anti")
