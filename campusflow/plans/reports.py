@@ -97,6 +97,10 @@ def teacher_double_booking(spark: SparkSession, location: str) -> DataFrame:
     return sections.teacher_double_booking(school(spark, location))
 
 
+def teacher_evaluations(spark: SparkSession, location: str) -> DataFrame:
+    return sections.teacher_evaluations(school(spark, location))
+
+
 def duplicate_course_names(spark: SparkSession, location: str) -> DataFrame:
     return sections.duplicate_course_names(school(spark, location))
 

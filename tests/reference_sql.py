@@ -58,6 +58,7 @@ PAIRS = {
     "monthly_payroll_run": (payroll_jobs.monthly_payroll_run, payroll.MONTHLY_PAYROLL_RUN_SQL),
     "duplicate_course_names": (report_jobs.duplicate_course_names, sections.DUPLICATE_COURSE_NAMES_SQL),
     "teacher_double_booking": (report_jobs.teacher_double_booking, sections.TEACHER_DOUBLE_BOOKING_SQL),
+    "teacher_evaluations": (report_jobs.teacher_evaluations, sections.TEACHER_EVALUATIONS_SQL),
     "id_card_validation": (report_jobs.id_card_validation, people.ID_CARD_VALIDATION_SQL),
     "shared_id_cards": (report_jobs.shared_id_cards, people.SHARED_ID_CARDS_SQL),
     "top_students_per_course": (report_jobs.top_students_per_course, grades.TOP_STUDENTS_PER_COURSE_SQL),
