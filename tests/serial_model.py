@@ -210,3 +210,74 @@ def register_batch(sections, employees, courses, requests, serial=False):
             created[k] = r["seq"]
             out[r["seq"]] = ("CREATED", None)
     return out
+
+
+def _courses_of_sections(sections):
+    courses = defaultdict(set)
+    for c in sections:
+        courses[c["class_id"]].add(c["course_id"])
+    return courses
+
+
+def _apply_deltas(sections, deltas):
+    out = []
+    for c in sections:
+        row = dict(c)
+        if row["headcount"] is not None:
+            row["headcount"] += deltas.get(row["class_id"], 0)
+        out.append(row)
+    return out
+
+
+def transfer_counts(sections, scores, requests):
+    by_course = defaultdict(set)
+    for c in sections:
+        by_course[c["course_id"]].add(c["class_id"])
+    courses_of = defaultdict(set)
+    for e in scores:
+        courses_of[e["stu_id"]].add(e["course_id"])
+    known = {c["class_id"] for c in sections}
+    out, deltas = {}, defaultdict(int)
+    for r in requests:
+        current = set()
+        for course in courses_of.get(r["stu_id"], ()):
+            current |= by_course.get(course, set())
+        if len(current) >= 2:
+            out[r["seq"]] = (None, "AMBIGUOUS")
+            continue
+        old = next(iter(current)) if current else None
+        out[r["seq"]] = (old, "TRANSFERRED")
+        if old is not None:
+            deltas[old] -= 1
+        if r["class_id"] in known:
+            deltas[r["class_id"]] += 1
+    return out, _apply_deltas(sections, deltas)
+
+
+def transfer_enrollment(sections, scores, requests):
+    courses = _courses_of_sections(sections)
+    course = {k: next(iter(v)) for k, v in courses.items() if len(v) == 1}
+    taken = {(e["stu_id"], e["course_id"]) for e in scores}
+    first, out, deltas, moves = set(), {}, defaultdict(int), []
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        s, old, new = r["stu_id"], course.get(r["from_class_id"]), course.get(r["class_id"])
+        if old is None or new is None:
+            st = "UNKNOWN_CLASS"
+        elif (s, old) not in taken:
+            st = "NOT_ENROLLED"
+        elif old != new and (s, new) in taken:
+            st = "ALREADY_ENROLLED"
+        elif s in first:
+            st = "DEFERRED"
+        else:
+            first.add(s)
+            st = "TRANSFERRED"
+            deltas[r["from_class_id"]] -= 1
+            deltas[r["class_id"]] += 1
+            if old != new:
+                moves.append((s, old, new))
+        out[r["seq"]] = st
+    dropped = {(s, old) for s, old, _ in moves}
+    new_scores = [e for e in scores if (e["stu_id"], e["course_id"]) not in dropped]
+    new_scores += [{"course_id": new, "stu_id": s, "score": None} for s, _, new in moves]
+    return out, new_scores, _apply_deltas(sections, deltas)

@@ -95,3 +95,38 @@ def test_register_class_matches_model(spark, db, loc, serial):
     assert got == want
     created = sum(1 for s, _ in want.values() if s == "CREATED")
     assert sections.count() == db.class_section.count() + created
+
+
+def _bag(dicts, cols):
+    out: dict = {}
+    for d in dicts:
+        key = tuple(d[c] for c in cols)
+        out[key] = out.get(key, 0) + 1
+    return out
+
+
+def test_transfer_counts_matches_model(spark, db, loc):
+    reqs = [r for r in rows(loc, "class_requests") if r["action"] == "transfer"]
+    want, want_sections = model.transfer_counts(rows(loc, "class_section"), rows(loc, "exam_score"), reqs)
+    requests = scan_table(spark, loc, "class_requests").filter(F.col("action") == "transfer")
+    outcomes, sections = enrollment.transfer_counts(db, requests)
+    got = {r["seq"]: (r["old_class_id"], r["status"]) for r in outcomes.collect()}
+    assert got == want
+    cols = db.class_section.columns
+    assert _bag([r.asDict() for r in sections.collect()], cols) == _bag(want_sections, cols)
+
+
+def test_transfer_enrollment_matches_model(spark, db, loc):
+    reqs = [r for r in rows(loc, "class_requests") if r["action"] == "transfer"]
+    want, want_scores, want_sections = model.transfer_enrollment(
+        rows(loc, "class_section"), rows(loc, "exam_score"), reqs
+    )
+    requests = scan_table(spark, loc, "class_requests").filter(F.col("action") == "transfer")
+    outcomes, scores, sections = enrollment.transfer_enrollment(db, requests)
+    assert _statuses(outcomes) == want
+    assert "TRANSFERRED" in want.values()
+    assert _bag([r.asDict() for r in scores.collect()], ["course_id", "stu_id", "score"]) == _bag(
+        want_scores, ["course_id", "stu_id", "score"]
+    )
+    cols = db.class_section.columns
+    assert _bag([r.asDict() for r in sections.collect()], cols) == _bag(want_sections, cols)
