@@ -50,3 +50,15 @@ def publish_snapshot(spark: SparkSession, location: str, version: str | None = N
     db = school(spark, location)
     name = version or f"v-{uuid.uuid4().hex[:12]}"
     return snapshot.publish_snapshot(spark, dict(db.items()), f"{shared_dir(spark)}/snapshots", name)
+
+
+# Jobs of (spark, location) in this module, by name.
+JOBS = (
+    "check_columns",
+    "check_primary_keys",
+    "check_foreign_keys",
+    "integrity_summary",
+    "ingest_school_tables",
+    "purge_unused_courses",
+    "publish_snapshot",
+)

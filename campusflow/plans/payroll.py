@@ -51,3 +51,16 @@ def missing_pay_months(spark: SparkSession, location: str) -> DataFrame:
 
 def employee_pay_scale(spark: SparkSession, location: str) -> DataFrame:
     return ops.employee_pay_scale(school(spark, location))
+
+
+# Jobs of (spark, location) in this module, by name.
+JOBS = (
+    "payroll",
+    "payroll_reconcile",
+    "payroll_audit_all",
+    "monthly_payroll_run",
+    "monthly_payroll_totals",
+    "tax_formula_check",
+    "missing_pay_months",
+    "employee_pay_scale",
+)

@@ -139,3 +139,41 @@ def approx_daily_active_inquirers(spark: SparkSession, location: str) -> DataFra
 
 def heavy_sections_approx(spark: SparkSession, location: str) -> DataFrame:
     return approx.heavy_sections_approx(class_requests(spark, location, "enroll"))
+
+
+# Jobs of (spark, location) in this module, by name.
+JOBS = (
+    "course_average",
+    "people_roster",
+    "female_students",
+    "students_by_sex",
+    "average_age",
+    "honor_roll",
+    "transcript_teachers",
+    "all_section_exam_stats",
+    "grade_distribution",
+    "course_pass_rates",
+    "score_summary",
+    "class_score",
+    "class_exam_stats",
+    "credits_passed",
+    "top_students_per_course",
+    "student_average_ranking",
+    "semester_offerings",
+    "teaching_load",
+    "headcount_audit",
+    "full_sections",
+    "room_double_booking",
+    "teacher_double_booking",
+    "teacher_evaluations",
+    "duplicate_course_names",
+    "section_demand",
+    "id_card_validation",
+    "shared_id_cards",
+    "duplicate_person_groups",
+    "inquiry_identity_failures",
+    "approx_distinct_students_per_course",
+    "approx_score_quantiles",
+    "approx_daily_active_inquirers",
+    "heavy_sections_approx",
+)

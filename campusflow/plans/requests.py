@@ -22,3 +22,12 @@ def inquiry_window_counts_batch(spark: SparkSession, location: str) -> DataFrame
 
 def section_demand_by_day(spark: SparkSession, location: str) -> DataFrame:
     return ops.section_demand_by_day(scan_table(spark, location, "class_requests"))
+
+
+# Jobs of (spark, location) in this module, by name.
+JOBS = (
+    "late_requests",
+    "retried_requests",
+    "inquiry_window_counts_batch",
+    "section_demand_by_day",
+)

@@ -184,3 +184,9 @@ SELECT 'exam_stats', i.seq, to_json(named_struct('average_score', a.average_scor
 FROM {i} i, LATERAL class_exam_stats(i.person_id, i.id_card, i.class_id) a WHERE i.routine = 'exam_stats'
 """
     )
+
+
+# Jobs of (spark, location) in this module, by name.
+JOBS = (
+    "sql_routines",
+)

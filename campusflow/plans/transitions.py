@@ -169,3 +169,22 @@ def free_rooms(spark: SparkSession, location: str) -> DataFrame:
 def available_room_counts(spark: SparkSession, location: str) -> DataFrame:
     return housing.available_room_counts(school(spark, location), inquiries(spark, location, "rooms", "stu_id"))
 
+
+# Jobs of (spark, location) in this module, by name.
+JOBS = (
+    "assign_dormitory",
+    "assign_dormitory_settled",
+    "allocate_rooms_first_fit",
+    "admit_students",
+    "admit_students_capped",
+    "enroll",
+    "enroll_settled",
+    "transfer_counts",
+    "transfer_enrollment",
+    "register_class",
+    "unhoused_students",
+    "dorm_occupancy_audit",
+    "room_sex_mismatch",
+    "free_rooms",
+    "available_room_counts",
+)

@@ -347,3 +347,16 @@ def section_demand_stream(
     return requests.join(students, cond, "left").select(
         requests["class_id"], requests["day"], "n_requests", F.coalesce("n_students", F.lit(0)).alias("n_students")
     )
+
+
+# Jobs of (spark, location) in this module, by name.
+JOBS = (
+    "enroll_stream",
+    "dorm_assign_stream",
+    "admission_stream_capped",
+    "occupancy_stream",
+    "transfer_counts_stream",
+    "section_registration_stream",
+    "inquiry_window_counts",
+    "section_demand_stream",
+)
