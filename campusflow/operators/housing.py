@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from campusflow.operators.capacity import add_to_counter, count_prior, mark_deferred
 from campusflow.sources.changes import update_by_key
+from campusflow.sources.schema import SCHOOL_SCHEMAS
 from campusflow.sources.tables import School
 
 
@@ -222,11 +223,17 @@ def admit_students(db: School, admissions: DataFrame, capped: bool = False) -> t
     return (outcomes, *apply_admissions(db, admissions, outcomes))
 
 
+def admitted_rows(admissions: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The student rows of ADMITTED admissions, as given."""
+    accepted = outcomes.filter(F.col("status") == "ADMITTED").select("seq")
+    return admissions.join(accepted, "seq", "left_semi").select(*SCHOOL_SCHEMAS["student"].fieldNames())
+
+
 def apply_admissions(db: School, admissions: DataFrame, outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New (student, dormitory) tables from the ADMITTED outcomes of ``admissions``."""
     accepted = outcomes.filter(F.col("status") == "ADMITTED").select("seq")
     admitted = admissions.join(accepted, "seq", "left_semi")
-    student = db.student.unionByName(admitted.select(*db.student.columns))
+    student = db.student.unionByName(admitted_rows(admissions, outcomes))
     dormitory = add_to_counter(
         db.dormitory,
         admitted.filter(F.col("dorm_id").isNotNull()).groupBy("dorm_id").agg(F.count(F.lit(1)).alias("_delta")),

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.sources.tables import School, load_school, scan_table
+from campusflow.sources.schema import SCHOOL_SCHEMAS
+from campusflow.sources.snapshot import read_text, write_text
+from campusflow.sources.tables import School, load_school, scan_table, table_path
 from campusflow.workspace import run_folder, write_and_read
 
 
@@ -26,21 +30,45 @@ def class_requests(spark: SparkSession, location: str, action: str) -> DataFrame
     return scan_table(spark, location, "class_requests").filter(F.col("action") == action)
 
 
+@dataclass(frozen=True)
+class Appended:
+    """New rows for an append-only change: the new table is the base table plus these rows."""
+
+    rows: DataFrame
+
+
 def write_transition(
     spark: SparkSession,
+    location: str,
     job: str,
     outcomes: DataFrame,
-    tables: Callable[[DataFrame], dict[str, DataFrame]],
+    tables: Callable[[DataFrame], dict[str, DataFrame | Appended]],
     outcome_columns: list[str] | None = None,
 ) -> DataFrame:
     """Write ``outcomes`` once, then the new tables derived from that written copy.
 
     Deriving every table from the same materialised outcomes keeps them
-    consistent even if a stage is recomputed.  Returns the outcomes read
-    back (optionally projected to ``outcome_columns``).
+    consistent even if a stage is recomputed.  A table given as
+    ``Appended`` is written as its new rows only, so appending a few rows
+    to a large table never copies it; ``_TABLES.json``, written last, lists
+    the folders that make up each new table (see ``read_tables``).  Returns
+    the outcomes read back (optionally projected to ``outcome_columns``).
     """
     folder = run_folder(spark, job)
     written = write_and_read(outcomes, f"{folder}/outcomes")
+    manifest: dict[str, list[str]] = {}
     for name, df in tables(written).items():
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        if isinstance(df, Appended):
+            df.rows.write.mode("errorifexists").parquet(f"{folder}/{name}_appended")
+            manifest[name] = [table_path(location, name), f"{folder}/{name}_appended"]
+        else:
+            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+            manifest[name] = [f"{folder}/{name}"]
+    write_text(spark, f"{folder}/_TABLES.json", json.dumps(manifest))
     return written.select(*outcome_columns) if outcome_columns else written
+
+
+def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The new tables a transition job wrote under ``folder``, by name."""
+    manifest = json.loads(read_text(spark, f"{folder}/_TABLES.json"))
+    return {name: spark.read.schema(SCHOOL_SCHEMAS[name]).parquet(*paths) for name, paths in manifest.items()}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.operators import enrollment, housing, settle
-from campusflow.plans.common import class_requests, inquiries, school, write_transition
+from campusflow.plans.common import Appended, class_requests, inquiries, school, write_transition
 from campusflow.sources.tables import scan_table
 
 
@@ -23,6 +23,7 @@ def assign_dormitory(spark: SparkSession, location: str) -> DataFrame:
     outcomes, _, _ = housing.assign_dormitory(db, _dorm_requests(spark, location))
     return write_transition(
         spark,
+        location,
         "assign_dormitory",
         outcomes,
         lambda out: dict(
@@ -36,6 +37,7 @@ def assign_dormitory_settled(spark: SparkSession, location: str) -> DataFrame:
     outcomes, _, _ = settle.assign_dormitory_settled(db, _dorm_requests(spark, location))
     return write_transition(
         spark,
+        location,
         "assign_dormitory_settled",
         outcomes,
         lambda out: dict(
@@ -49,6 +51,7 @@ def allocate_rooms_first_fit(spark: SparkSession, location: str) -> DataFrame:
     allocation, _, _ = settle.allocate_rooms_first_fit(db)
     return write_transition(
         spark,
+        location,
         "allocate_rooms_first_fit",
         allocation,
         lambda out: dict(
@@ -65,12 +68,11 @@ def _admit(spark: SparkSession, location: str, job: str, capped: bool) -> DataFr
     db = school(spark, location)
     admissions = _admissions(spark, location)
     outcomes, _, _ = housing.admit_students(db, admissions, capped=capped)
-    return write_transition(
-        spark,
-        job,
-        outcomes,
-        lambda out: dict(zip(("student", "dormitory"), housing.apply_admissions(db, admissions, out))),
-    )
+    def tables(out: DataFrame) -> dict:
+        _, dormitory = housing.apply_admissions(db, admissions, out)
+        return {"student": Appended(housing.admitted_rows(admissions, out)), "dormitory": dormitory}
+
+    return write_transition(spark, location, job, outcomes, tables)
 
 
 def admit_students(spark: SparkSession, location: str) -> DataFrame:
@@ -85,14 +87,20 @@ def _enroll_requests(spark: SparkSession, location: str) -> DataFrame:
     return class_requests(spark, location, "enroll").select("seq", "stu_id", "class_id")
 
 
+def _enrolment_tables(db, outcomes: DataFrame) -> dict:
+    _, class_section = enrollment.apply_enrolments(db, outcomes)
+    return {"exam_score": Appended(enrollment.enrolment_rows(outcomes)), "class_section": class_section}
+
+
 def enroll(spark: SparkSession, location: str) -> DataFrame:
     db = school(spark, location)
     outcomes, _, _ = enrollment.enroll(db, _enroll_requests(spark, location))
     return write_transition(
         spark,
+        location,
         "enroll",
         outcomes,
-        lambda out: dict(zip(("exam_score", "class_section"), enrollment.apply_enrolments(db, out))),
+        lambda out: _enrolment_tables(db, out),
     )
 
 
@@ -101,9 +109,10 @@ def enroll_settled(spark: SparkSession, location: str) -> DataFrame:
     outcomes, _, _ = settle.enroll_settled(db, _enroll_requests(spark, location))
     return write_transition(
         spark,
+        location,
         "enroll_settled",
         outcomes,
-        lambda out: dict(zip(("exam_score", "class_section"), enrollment.apply_enrolments(db, out))),
+        lambda out: _enrolment_tables(db, out),
     )
 
 
@@ -113,6 +122,7 @@ def transfer_counts(spark: SparkSession, location: str) -> DataFrame:
     outcomes, _ = enrollment.transfer_counts(db, requests)
     return write_transition(
         spark,
+        location,
         "transfer_counts",
         outcomes,
         lambda out: {"class_section": enrollment.apply_transfer_counts(db, out)},
@@ -131,6 +141,7 @@ def transfer_enrollment(spark: SparkSession, location: str) -> DataFrame:
     ).join(sections.select("class_id", F.col("course_id").alias("_new_course")), "class_id", "left")
     return write_transition(
         spark,
+        location,
         "transfer_enrollment",
         detailed,
         lambda out: dict(zip(("exam_score", "class_section"), enrollment.apply_transfer_enrollment(db, out))),
@@ -144,9 +155,10 @@ def register_class(spark: SparkSession, location: str) -> DataFrame:
     outcomes, _ = enrollment.register_class(db, requests)
     return write_transition(
         spark,
+        location,
         "register_class",
         outcomes,
-        lambda out: {"class_section": enrollment.apply_registrations(db, requests, out)},
+        lambda out: {"class_section": Appended(enrollment.registration_rows(requests, out))},
     )
 
 

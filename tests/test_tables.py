@@ -161,3 +161,31 @@ def test_restrict_delete_and_update_by_key(spark):
     assert load_school(spark, where).student.count() == 0
     with pytest.raises(FileExistsError):
         create_tables(spark, where)
+
+
+def _run_folder(outcomes) -> str:
+    path = outcomes.inputFiles()[0]
+    return path[: path.index("/outcomes/")]
+
+
+def test_transition_jobs_write_readable_tables(spark):
+    from campusflow.plans import transitions
+    from campusflow.plans.common import read_tables
+
+    loc = data_dir("odd")
+    db = load_school(spark, loc)
+    outcomes = transitions.enroll(spark, loc)
+    enrolled = outcomes.filter(F.col("status") == "ENROLLED").count()
+    tables = read_tables(spark, _run_folder(outcomes))
+    assert tables["exam_score"].count() == db.exam_score.count() + enrolled
+    before = db.class_section.agg(F.sum("headcount")).first()[0]
+    raised = (
+        outcomes.filter(F.col("status") == "ENROLLED")
+        .join(db.class_section.filter(F.col("headcount").isNotNull()), "class_id")
+        .count()
+    )
+    assert tables["class_section"].agg(F.sum("headcount")).first()[0] == before + raised
+    outcomes = transitions.admit_students(spark, loc)
+    admitted = outcomes.filter(F.col("status") == "ADMITTED").count()
+    tables = read_tables(spark, _run_folder(outcomes))
+    assert tables["student"].count() == db.student.count() + admitted
