@@ -37,6 +37,14 @@ class Appended:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Replaced:
+    """Rows replacing every base row of their ``key`` values; other base rows stay."""
+
+    rows: DataFrame
+    key: str
+
+
 def write_transition(
     spark: SparkSession,
     location: str,
@@ -49,21 +57,27 @@ def write_transition(
 
     Deriving every table from the same materialised outcomes keeps them
     consistent even if a stage is recomputed.  A table given as
-    ``Appended`` is written as its new rows only, so appending a few rows
-    to a large table never copies it; ``_TABLES.json``, written last, lists
-    the folders that make up each new table (see ``read_tables``).  Returns
-    the outcomes read back (optionally projected to ``outcome_columns``).
+    ``Appended`` is written as its new rows only, and one given as
+    ``Replaced`` as the rows of the keys that changed, so a batch that
+    touches a few rows of a large table never copies it.  ``_TABLES.json``,
+    written last, says how each new table is made (see ``read_tables``).
+    Returns the outcomes read back (optionally projected to
+    ``outcome_columns``).
     """
     folder = run_folder(spark, job)
     written = write_and_read(outcomes, f"{folder}/outcomes")
-    manifest: dict[str, list[str]] = {}
+    manifest: dict[str, dict] = {}
     for name, df in tables(written).items():
+        base = table_path(location, name)
         if isinstance(df, Appended):
             df.rows.write.mode("errorifexists").parquet(f"{folder}/{name}_appended")
-            manifest[name] = [table_path(location, name), f"{folder}/{name}_appended"]
+            manifest[name] = {"base": base, "appended": f"{folder}/{name}_appended"}
+        elif isinstance(df, Replaced):
+            df.rows.write.mode("errorifexists").parquet(f"{folder}/{name}_replaced")
+            manifest[name] = {"base": base, "replaced": f"{folder}/{name}_replaced", "key": df.key}
         else:
             df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-            manifest[name] = [f"{folder}/{name}"]
+            manifest[name] = {"full": f"{folder}/{name}"}
     write_text(spark, f"{folder}/_TABLES.json", json.dumps(manifest))
     return written.select(*outcome_columns) if outcome_columns else written
 
@@ -71,4 +85,15 @@ def write_transition(
 def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The new tables a transition job wrote under ``folder``, by name."""
     manifest = json.loads(read_text(spark, f"{folder}/_TABLES.json"))
-    return {name: spark.read.schema(SCHOOL_SCHEMAS[name]).parquet(*paths) for name, paths in manifest.items()}
+    tables = {}
+    for name, spec in manifest.items():
+        read = spark.read.schema(SCHOOL_SCHEMAS[name]).parquet
+        if "full" in spec:
+            tables[name] = read(spec["full"])
+        elif "appended" in spec:
+            tables[name] = read(spec["base"]).unionByName(read(spec["appended"]))
+        else:
+            rows, key = read(spec["replaced"]), spec["key"]
+            kept = read(spec["base"]).join(rows.select(key).distinct(), key, "left_anti")
+            tables[name] = kept.unionByName(rows)
+    return tables

@@ -10,10 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.operators import enrollment, housing, settle
-from campusflow.plans.common import Appended, class_requests, inquiries, school, write_transition
+from campusflow.operators.capacity import changed_counter_rows
+from campusflow.sources.changes import update_by_key
+from campusflow.plans.common import Appended, Replaced, class_requests, inquiries, school, write_transition
 from campusflow.sources.tables import scan_table
 
 
+def _housing_tables(db, assigned: DataFrame) -> dict:
+    """Rows of housed students and of their rooms, replacing those keys in the base."""
+    moves = assigned.select("stu_id", "dorm_id")
+    student = update_by_key(db.student.join(moves.select("stu_id"), "stu_id", "left_semi"), moves, "stu_id")
+    counts = moves.groupBy("dorm_id").agg(F.count(F.lit(1)).alias("_delta"))
+    return {
+        "student": Replaced(student, "stu_id"),
+        "dormitory": Replaced(changed_counter_rows(db.dormitory, counts, "dorm_id", "residents"), "dorm_id"),
+    }
+
+
 def _dorm_requests(spark: SparkSession, location: str) -> DataFrame:
     return scan_table(spark, location, "dorm_requests").select("seq", "stu_id", "dorm_id")
 
@@ -26,9 +39,7 @@ def assign_dormitory(spark: SparkSession, location: str) -> DataFrame:
         location,
         "assign_dormitory",
         outcomes,
-        lambda out: dict(
-            zip(("student", "dormitory"), housing.apply_assignments(db, out.filter(F.col("status") == "ASSIGNED")))
-        ),
+        lambda out: _housing_tables(db, out.filter(F.col("status") == "ASSIGNED")),
     )
 
 
@@ -40,9 +51,7 @@ def assign_dormitory_settled(spark: SparkSession, location: str) -> DataFrame:
         location,
         "assign_dormitory_settled",
         outcomes,
-        lambda out: dict(
-            zip(("student", "dormitory"), housing.apply_assignments(db, out.filter(F.col("status") == "ASSIGNED")))
-        ),
+        lambda out: _housing_tables(db, out.filter(F.col("status") == "ASSIGNED")),
     )
 
 
@@ -54,9 +63,7 @@ def allocate_rooms_first_fit(spark: SparkSession, location: str) -> DataFrame:
         location,
         "allocate_rooms_first_fit",
         allocation,
-        lambda out: dict(
-            zip(("student", "dormitory"), housing.apply_assignments(db, out.filter(F.col("dorm_id").isNotNull())))
-        ),
+        lambda out: _housing_tables(db, out.filter(F.col("dorm_id").isNotNull())),
     )
 
 
@@ -69,8 +76,12 @@ def _admit(spark: SparkSession, location: str, job: str, capped: bool) -> DataFr
     admissions = _admissions(spark, location)
     outcomes, _, _ = housing.admit_students(db, admissions, capped=capped)
     def tables(out: DataFrame) -> dict:
-        _, dormitory = housing.apply_admissions(db, admissions, out)
-        return {"student": Appended(housing.admitted_rows(admissions, out)), "dormitory": dormitory}
+        admitted = housing.admitted_rows(admissions, out)
+        counts = admitted.filter(F.col("dorm_id").isNotNull()).groupBy("dorm_id").agg(F.count(F.lit(1)).alias("_delta"))
+        return {
+            "student": Appended(admitted),
+            "dormitory": Replaced(changed_counter_rows(db.dormitory, counts, "dorm_id", "residents"), "dorm_id"),
+        }
 
     return write_transition(spark, location, job, outcomes, tables)
 
@@ -88,8 +99,9 @@ def _enroll_requests(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _enrolment_tables(db, outcomes: DataFrame) -> dict:
-    _, class_section = enrollment.apply_enrolments(db, outcomes)
-    return {"exam_score": Appended(enrollment.enrolment_rows(outcomes)), "class_section": class_section}
+    counts = outcomes.filter(F.col("status") == "ENROLLED").groupBy("class_id").agg(F.count(F.lit(1)).alias("_delta"))
+    sections = changed_counter_rows(db.class_section, counts, "class_id", "headcount")
+    return {"exam_score": Appended(enrollment.enrolment_rows(outcomes)), "class_section": Replaced(sections, "class_id")}
 
 
 def enroll(spark: SparkSession, location: str) -> DataFrame:
@@ -125,8 +137,27 @@ def transfer_counts(spark: SparkSession, location: str) -> DataFrame:
         location,
         "transfer_counts",
         outcomes,
-        lambda out: {"class_section": enrollment.apply_transfer_counts(db, out)},
+        lambda out: {
+            "class_section": Replaced(
+                changed_counter_rows(db.class_section, enrollment.transfer_deltas(out), "class_id", "headcount"), "class_id"
+            )
+        },
+    )
+
+
+def _transfer_tables(db, outcomes: DataFrame) -> dict:
+    """Score rows of moved students and rows of touched sections, replacing those keys."""
+    moved = outcomes.filter(F.col("status") == "TRANSFERRED")
+    touched = db.with_tables(
+        exam_score=db.exam_score.join(moved.select("stu_id").distinct(), "stu_id", "left_semi"),
+        class_section=db.class_section.join(
+            moved.select(F.col("from_class_id").alias("class_id")).unionByName(moved.select("class_id")).distinct(),
+            "class_id",
+            "left_semi",
+        ),
     )
+    scores, sections = enrollment.apply_transfer_enrollment(touched, outcomes)
+    return {"exam_score": Replaced(scores, "stu_id"), "class_section": Replaced(sections, "class_id")}
 
 
 def transfer_enrollment(spark: SparkSession, location: str) -> DataFrame:
@@ -144,7 +175,7 @@ def transfer_enrollment(spark: SparkSession, location: str) -> DataFrame:
         location,
         "transfer_enrollment",
         detailed,
-        lambda out: dict(zip(("exam_score", "class_section"), enrollment.apply_transfer_enrollment(db, out))),
+        lambda out: _transfer_tables(db, out),
         ["seq", "stu_id", "from_class_id", "class_id", "status"],
     )
 

@@ -189,3 +189,34 @@ def test_transition_jobs_write_readable_tables(spark):
     admitted = outcomes.filter(F.col("status") == "ADMITTED").count()
     tables = read_tables(spark, _run_folder(outcomes))
     assert tables["student"].count() == db.student.count() + admitted
+
+
+def _bag(df):
+    out: dict = {}
+    for r in df.collect():
+        out[tuple(r)] = out.get(tuple(r), 0) + 1
+    return out
+
+
+def test_written_tables_equal_the_operators_new_tables(spark):
+    from campusflow.operators import enrollment, housing, settle
+    from campusflow.plans import transitions
+    from campusflow.plans.common import read_tables
+    from campusflow.sources.tables import scan_table
+
+    loc = data_dir("odd")
+    db = load_school(spark, loc)
+    cr = scan_table(spark, loc, "class_requests")
+    cases = {
+        transitions.assign_dormitory: lambda: dict(zip(("student", "dormitory"), housing.assign_dormitory(db, scan_table(spark, loc, "dorm_requests"))[1:])),
+        transitions.allocate_rooms_first_fit: lambda: dict(zip(("student", "dormitory"), settle.allocate_rooms_first_fit(db)[1:])),
+        transitions.admit_students_capped: lambda: dict(zip(("student", "dormitory"), housing.admit_students(db, scan_table(spark, loc, "admissions"), capped=True)[1:])),
+        transitions.enroll: lambda: dict(zip(("exam_score", "class_section"), enrollment.enroll(db, cr.filter("action = 'enroll'"))[1:])),
+        transitions.transfer_counts: lambda: {"class_section": enrollment.transfer_counts(db, cr.filter("action = 'transfer'"))[1]},
+        transitions.transfer_enrollment: lambda: dict(zip(("exam_score", "class_section"), enrollment.transfer_enrollment(db, cr.filter("action = 'transfer'"))[1:])),
+        transitions.register_class: lambda: {"class_section": enrollment.register_class(db, scan_table(spark, loc, "section_requests"))[1]},
+    }
+    for job, expected in cases.items():
+        written = read_tables(spark, _run_folder(job(spark, loc)))
+        for name, table in expected().items():
+            assert _bag(written[name]) == _bag(table), (job.__name__, name)
