@@ -82,9 +82,9 @@ def _sections(sections):
     courses, heads = defaultdict(set), {}
     for c in sections:
         courses[c["class_id"]].add(c["course_id"])
-        h = c["headcount"]
+        h, prev = c["headcount"], heads.get(c["class_id"])
         if h is not None:
-            heads[c["class_id"]] = max(heads.get(c["class_id"], h), h)
+            heads[c["class_id"]] = h if prev is None else max(prev, h)
         else:
             heads.setdefault(c["class_id"], None)
     course = {k: next(iter(v)) for k, v in courses.items() if len(v) == 1}
