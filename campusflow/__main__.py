@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.location:
         parser.error(f"unknown job {args.job!r} or missing location; try 'list'")
-    spark = SparkSession.builder.appName(f"campusflow-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"campusflow-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = jobs[args.job](spark, args.location)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
