@@ -123,10 +123,12 @@ def run_to_end(
     compact: dict[str, StructType] | None = None,
     compact_every: int = 50,
     output_mode: str = "append",
+    checkpoint: str | None = None,
 ) -> BatchLog:
     """Run ``handle`` on every micro-batch available now, exactly once per batch id.
 
-    Progress is kept in ``work/checkpoint``; results go to ``work/log``.
+    Progress is kept in ``checkpoint`` (default ``work/checkpoint``); results
+    go to ``work/log``.
     Calling again with the same ``work`` resumes after the last batch.  With
     ``compact`` (table name -> schema), the log is compacted after every
     ``compact_every`` batches.  ``output_mode`` is that of the streaming
@@ -147,7 +149,7 @@ def run_to_end(
     query = (
         source.writeStream.outputMode(output_mode)
         .foreachBatch(each)
-        .option("checkpointLocation", f"{work}/checkpoint")
+        .option("checkpointLocation", checkpoint or f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )

@@ -139,3 +139,34 @@ def test_section_demand_stream_equals_batch(spark):
     batch = request_ops.section_demand_by_day(scan_table(spark, data_dir(SCALE), "class_requests"))
     key = lambda df: {(r["class_id"], r["day"]): (r["n_requests"], r["n_students"]) for r in df.collect()}
     assert key(streamed) == key(batch)
+
+
+def test_replayed_batches_are_skipped(spark):
+    from pyspark.sql.types import StructType
+
+    from campusflow.sources.schema import REQUEST_SCHEMAS
+    from campusflow.streaming.batchlog import run_to_end, stream_table
+
+    staging = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="stream-work-", dir="/tmp")
+    for i, (path, part) in enumerate(_split("dorm_requests", staging)):
+        _write(path, part, i)
+    calls = []
+
+    def handle(batch, batch_id):
+        calls.append(batch_id)
+        return {"rows": batch.select("seq")}
+
+    def source():
+        return stream_table(spark, staging, "dorm_requests", REQUEST_SCHEMAS["dorm_requests"], 1)
+
+    log = run_to_end(source(), work, handle)
+    assert calls == [0, 1, 2]
+    seq_only = StructType([REQUEST_SCHEMAS["dorm_requests"]["seq"]])
+    seqs = sorted(r["seq"] for r in log.read("rows", seq_only).collect())
+    assert seqs == sorted(r["seq"] for r in pq.read_table(os.path.join(data_dir(SCALE), "dorm_requests.parquet")).to_pylist())
+    # A fresh checkpoint makes Spark deliver batch ids 0, 1 and 2 again.
+    replay = run_to_end(source(), work, handle, checkpoint=tempfile.mkdtemp(prefix="stream-ck-", dir="/tmp"))
+    assert calls == [0, 1, 2]
+    assert [b for b, _, _ in replay.published()] == [0, 1, 2]
+    assert sorted(r["seq"] for r in replay.read("rows", seq_only).collect()) == seqs
