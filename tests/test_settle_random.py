@@ -108,3 +108,54 @@ def test_enroll_batch_equals_batch_model(spark, sections, scores, requests):
     )
     outcomes, _, _ = enrollment.enroll(db, frame(spark, "class_requests", reqs).select("seq", "stu_id", "class_id"))
     assert {r["seq"]: r["status"] for r in outcomes.collect()} == want
+
+
+admission_rows = st.lists(
+    st.tuples(st.sampled_from(STUDENTS + ["N1", "N2", "N3"]), st.one_of(st.none(), st.sampled_from(ROOMS + ["R9"]))),
+    max_size=12,
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(room_rows, housing_rows, admission_rows)
+def test_admit_settled_equals_serial(spark, rooms, housed, admissions):
+    students = [(s, "n", "男", D(2000, 1, 1), None, d) for s, d in housed]
+    dorms = [(d, cap, res, "男") for d, cap, res in rooms]
+    rows = [(i + 1, None, s, "a", "男", D(2001, 1, 1), None, d) for i, (s, d) in enumerate(admissions)]
+    db = seed_school(spark, student=students, dormitory=dorms)
+    want = model.admit(
+        [{"stu_id": s[0]} for s in students],
+        [dict(zip(("dorm_id", "capacity", "residents", "sex_limit"), r)) for r in dorms],
+        [{"seq": r[0], "stu_id": r[2], "dorm_id": r[7]} for r in rows],
+        capped=True,
+        serial=True,
+    )
+    outcomes, _, _ = settle.admit_students_settled(db, frame(spark, "admissions", rows))
+    assert {r["seq"]: r["status"] for r in outcomes.collect()} == want
+
+
+registrations = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.sampled_from(["K0", "K5", "K6"])),
+        st.one_of(st.none(), st.sampled_from(["T0001", "T9"])),
+        st.one_of(st.none(), st.sampled_from(["C0001", "C9"])),
+    ),
+    max_size=12,
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(registrations)
+def test_register_settled_equals_serial(spark, requests):
+    sections = [("K0", "T0001", "2024-01", None, None, None, 30, None, "C0001")]
+    db = seed_school(spark, class_section=sections)
+    rows = [(i + 1, None, k, t, c, "2024-01", None, None, None) for i, (k, t, c) in enumerate(requests)]
+    want = model.register_batch(
+        [dict(zip(("class_id", "teacher_id", "semester", "start_time", "end_time", "room", "headcount", "evaluation", "course_id"), r)) for r in sections],
+        [{"emp_id": e} for e in ("T0001", "T0002", "C0001", "C0002")],
+        [{"course_id": c} for c in ("C0001", "C0002", "C0003")],
+        [{"seq": r[0], "class_id": r[2], "teacher_id": r[3], "course_id": r[4]} for r in rows],
+        serial=True,
+    )
+    outcomes, _ = settle.register_class_settled(db, frame(spark, "section_requests", rows))
+    assert {r["seq"]: (r["status"], r["headcount"]) for r in outcomes.collect()} == want
