@@ -47,3 +47,29 @@ def test_filters_and_pruning_reach_the_scan(spark):
 def test_requests_filtered_at_scan(spark):
     plan = _plan(payroll.payroll(spark, data_dir("sf0.01")))
     assert "EqualTo(routine,payroll)" in plan
+
+
+def _window_partitions(plan: str) -> list[str]:
+    import re
+
+    return re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
+
+
+@pytest.mark.parametrize("name", ["enroll", "assign_dormitory", "admit_students_capped"])
+def test_running_counts_never_window_a_whole_target(spark, name):
+    from campusflow.operators import enrollment, housing
+    from campusflow.sources.tables import load_school, scan_table
+
+    loc = data_dir("sf0.01")
+    db = load_school(spark, loc)
+    if name == "enroll":
+        outcomes = enrollment.enroll(db, scan_table(spark, loc, "class_requests").filter("action = 'enroll'"))[0]
+    elif name == "assign_dormitory":
+        outcomes = housing.assign_dormitory(db, scan_table(spark, loc, "dorm_requests"))[0]
+    else:
+        outcomes = housing.admit_students(db, scan_table(spark, loc, "admissions"), capped=True)[0]
+    partitions = _window_partitions(outcomes._jdf.queryExecution().executedPlan().toString())
+    assert partitions, "expected running-count windows"
+    for spec in partitions:
+        # Inside a (target, bucket) window, or over per-bucket totals only.
+        assert "_rb" in spec or "_rk" in spec, spec
