@@ -17,7 +17,7 @@ def id_card_problem(card: Column, birth_date: Column) -> Column:
     """First failing test of a non-NULL card: LENGTH, FORMAT, CHECKSUM, BIRTH_DATE; NULL if valid."""
     weighted = reduce(
         lambda a, b: a + b,
-        [F.substring(card, i + 1, 1).cast("int") * w for i, w in enumerate(CHECK_WEIGHTS)],
+        [F.substring(card, i + 1, 1).try_cast("int") * w for i, w in enumerate(CHECK_WEIGHTS)],
     )
     expected = F.substring(F.lit(CHECK_CHARACTERS), (weighted % 11 + 1).cast("int"), 1)
     return (

@@ -236,3 +236,21 @@ def test_rejection_can_fail_the_batch(spark, db):
     outcomes, _, _ = enrollment.enroll(db, req)
     with pytest.raises(PySparkException, match="rejected: UNKNOWN_CLASS"):
         raise_on_rejection(outcomes, ["ENROLLED"]).collect()
+
+
+def test_id_card_reasons(spark):
+    from campusflow.functions.idcard import id_card_problem
+
+    # Made-up id cards for the test: one valid, then one per failing test.
+    cards = [
+        ("11010519491231002X", D(1949, 12, 31), None),
+        ("1101051949123100", D(1949, 12, 31), "LENGTH"),
+        ("11010519491231002x", D(1949, 12, 31), "FORMAT"),
+        ("11010519491231ab2X", None, "FORMAT"),
+        ("110105194912310021", D(1949, 12, 31), "CHECKSUM"),
+        ("11010519491231002X", D(1950, 1, 1), "BIRTH_DATE"),
+        ("11010519491231002X ", None, "LENGTH"),
+    ]
+    df = spark.createDataFrame([(c, b) for c, b, _ in cards], "card string, birth date")
+    got = [r["reason"] for r in df.select(id_card_problem(F.col("card"), F.col("birth")).alias("reason")).collect()]
+    assert got == [reason for _, _, reason in cards]
