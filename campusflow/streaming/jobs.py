@@ -14,6 +14,8 @@ folder the stream reads (default: ``location``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
@@ -67,6 +69,33 @@ def _only(table: DataFrame, keys: DataFrame, col: str, key_col: str | None = Non
     return table.join(wanted, col, "left_semi")
 
 
+def request_stream(
+    spark: SparkSession,
+    location: str,
+    table: str,
+    step: Callable[[School, DataFrame, BatchLog], dict[str, DataFrame]],
+    schemas: dict[str, StructType],
+    job: str,
+    work: str | None = None,
+    source: str | None = None,
+    files_per_trigger: int | None = None,
+    compact_every: int = 50,
+) -> BatchLog:
+    """Apply ``step`` to each micro-batch of ``table`` as it arrives, exactly once.
+
+    ``step(base, batch, log)`` gets the base tables under ``location``, the
+    batch, and the log of earlier published batches, and returns the tables
+    to publish for the batch (``schemas`` names them, for reading and
+    compaction).  Returns the log.
+    """
+    work = _work(spark, job, work)
+    base = load_school(spark, location)
+    log = BatchLog(spark, f"{work}/log")
+    src = stream_table(spark, source or location, table, REQUEST_SCHEMAS[table], files_per_trigger)
+    run_to_end(src, work, lambda batch, batch_id: step(base, batch, log), schemas, compact_every)
+    return log
+
+
 # Enrolment ------------------------------------------------------------------
 
 
@@ -79,34 +108,32 @@ def enrollment_version(base: School, log: BatchLog) -> School:
     )
 
 
+def _enroll_step(base: School, batch: DataFrame, log: BatchLog) -> dict[str, DataFrame]:
+    requests = batch.filter(F.col("action") == "enroll").select("seq", "stu_id", "class_id")
+    db = enrollment_version(base, log)
+    db = db.with_tables(
+        student=_only(db.student, requests, "stu_id"),
+        exam_score=_only(db.exam_score, requests, "stu_id"),
+        class_section=_only(db.class_section, requests, "class_id"),
+    )
+    outcomes = cut_lineage(settle.enroll_settled(db, requests)[0])
+    accepted = outcomes.filter(F.col("status") == "ENROLLED")
+    return {
+        "outcomes": outcomes,
+        "exam_score_added": accepted.select("course_id", "stu_id", F.lit(None).cast("double").alias("score")),
+        "headcount_delta": _counts(accepted, "class_id"),
+    }
+
+
 def enroll_stream(
     spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None,
     compact_every: int = 50,
 ) -> DataFrame:
     """Enrolment requests applied as they arrive; returns every outcome so far."""
-    work = _work(spark, "enroll_stream", work)
-    base = load_school(spark, location)
-    log = BatchLog(spark, f"{work}/log")
-
-    def handle(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        requests = batch.filter(F.col("action") == "enroll").select("seq", "stu_id", "class_id")
-        db = enrollment_version(base, log)
-        db = db.with_tables(
-            student=_only(db.student, requests, "stu_id"),
-            exam_score=_only(db.exam_score, requests, "stu_id"),
-            class_section=_only(db.class_section, requests, "class_id"),
-        )
-        outcomes, _, _ = settle.enroll_settled(db, requests)
-        outcomes = cut_lineage(outcomes)
-        accepted = outcomes.filter(F.col("status") == "ENROLLED")
-        return {
-            "outcomes": outcomes,
-            "exam_score_added": accepted.select("course_id", "stu_id", F.lit(None).cast("double").alias("score")),
-            "headcount_delta": _counts(accepted, "class_id"),
-        }
-
-    src = stream_table(spark, source or location, "class_requests", REQUEST_SCHEMAS["class_requests"], files_per_trigger)
-    run_to_end(src, work, handle, {"outcomes": OUTCOME_SCHEMAS["enroll"], "exam_score_added": SCHOOL_SCHEMAS["exam_score"], "headcount_delta": DELTA}, compact_every)
+    schemas = {"outcomes": OUTCOME_SCHEMAS["enroll"], "exam_score_added": SCHOOL_SCHEMAS["exam_score"], "headcount_delta": DELTA}
+    log = request_stream(
+        spark, location, "class_requests", _enroll_step, schemas, "enroll_stream", work, source, files_per_trigger, compact_every
+    )
     return log.read("outcomes", OUTCOME_SCHEMAS["enroll"])
 
 
@@ -122,61 +149,76 @@ def housing_version(base: School, log: BatchLog) -> School:
     return base.with_tables(student=student.unionByName(added), dormitory=dormitory)
 
 
+def _dorm_step(base: School, batch: DataFrame, log: BatchLog) -> dict[str, DataFrame]:
+    requests = batch.select("seq", "stu_id", "dorm_id")
+    db = housing_version(base, log)
+    db = db.with_tables(student=_only(db.student, requests, "stu_id"), dormitory=_only(db.dormitory, requests, "dorm_id"))
+    outcomes = cut_lineage(settle.assign_dormitory_settled(db, requests)[0])
+    accepted = outcomes.filter(F.col("status") == "ASSIGNED")
+    return {
+        "outcomes": outcomes,
+        "assigned": accepted.select("stu_id", "dorm_id"),
+        "residents_delta": _counts(accepted, "dorm_id"),
+    }
+
+
 def dorm_assign_stream(
     spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None,
     compact_every: int = 50,
 ) -> DataFrame:
     """Room requests applied as they arrive; returns every outcome so far."""
-    work = _work(spark, "dorm_assign_stream", work)
-    base = load_school(spark, location)
-    log = BatchLog(spark, f"{work}/log")
-
-    def handle(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        requests = batch.select("seq", "stu_id", "dorm_id")
-        db = housing_version(base, log)
-        db = db.with_tables(student=_only(db.student, requests, "stu_id"), dormitory=_only(db.dormitory, requests, "dorm_id"))
-        outcomes, _, _ = settle.assign_dormitory_settled(db, requests)
-        outcomes = cut_lineage(outcomes)
-        accepted = outcomes.filter(F.col("status") == "ASSIGNED")
-        return {
-            "outcomes": outcomes,
-            "assigned": accepted.select("stu_id", "dorm_id"),
-            "residents_delta": _counts(accepted, "dorm_id"),
-        }
-
-    src = stream_table(spark, source or location, "dorm_requests", REQUEST_SCHEMAS["dorm_requests"], files_per_trigger)
     schemas = {"outcomes": OUTCOME_SCHEMAS["dorm"], "assigned": ASSIGNED, "residents_delta": DELTA}
-    run_to_end(src, work, handle, schemas, compact_every)
+    log = request_stream(
+        spark, location, "dorm_requests", _dorm_step, schemas, "dorm_assign_stream", work, source, files_per_trigger, compact_every
+    )
     return log.read("outcomes", OUTCOME_SCHEMAS["dorm"])
 
 
+def _admission_step(base: School, batch: DataFrame, log: BatchLog) -> dict[str, DataFrame]:
+    db = housing_version(base, log)
+    db = db.with_tables(student=_only(db.student, batch, "stu_id"), dormitory=_only(db.dormitory, batch, "dorm_id"))
+    outcomes = cut_lineage(settle.admit_students_settled(db, batch)[0])
+    admitted = batch.join(outcomes.filter(F.col("status") == "ADMITTED").select("seq"), "seq", "left_semi")
+    return {
+        "outcomes": outcomes,
+        "student_added": admitted.select(*SCHOOL_SCHEMAS["student"].fieldNames()),
+        "residents_delta": _counts(admitted.filter(F.col("dorm_id").isNotNull()), "dorm_id"),
+    }
+
+
 def admission_stream_capped(
     spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None,
     compact_every: int = 50,
 ) -> DataFrame:
     """New student records inserted as they arrive, refusing full rooms."""
-    work = _work(spark, "admission_stream_capped", work)
-    base = load_school(spark, location)
-    log = BatchLog(spark, f"{work}/log")
-
-    def handle(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        db = housing_version(base, log)
-        db = db.with_tables(student=_only(db.student, batch, "stu_id"), dormitory=_only(db.dormitory, batch, "dorm_id"))
-        outcomes, _, _ = settle.admit_students_settled(db, batch)
-        outcomes = cut_lineage(outcomes)
-        admitted = batch.join(outcomes.filter(F.col("status") == "ADMITTED").select("seq"), "seq", "left_semi")
-        return {
-            "outcomes": outcomes,
-            "student_added": admitted.select(*SCHOOL_SCHEMAS["student"].fieldNames()),
-            "residents_delta": _counts(admitted.filter(F.col("dorm_id").isNotNull()), "dorm_id"),
-        }
-
-    src = stream_table(spark, source or location, "admissions", REQUEST_SCHEMAS["admissions"], files_per_trigger)
     schemas = {"outcomes": OUTCOME_SCHEMAS["dorm"], "student_added": SCHOOL_SCHEMAS["student"], "residents_delta": DELTA}
-    run_to_end(src, work, handle, schemas, compact_every)
+    log = request_stream(
+        spark, location, "admissions", _admission_step, schemas, "admission_stream_capped", work, source, files_per_trigger,
+        compact_every,
+    )
     return log.read("outcomes", OUTCOME_SCHEMAS["dorm"])
 
 
+ACCEPTED = _schema(("seq", LongType()), ("stu_id", StringType()), ("dorm_id", StringType()))
+
+
+def _room_totals(base: School, accepted: DataFrame) -> DataFrame:
+    per_room = accepted.filter(F.col("dorm_id").isNotNull()).groupBy("dorm_id").agg(F.count(F.lit(1)).alias("admitted"))
+    return per_room.join(base.dormitory.select("dorm_id", "residents"), "dorm_id").select(
+        "dorm_id", "admitted", (F.col("residents") + F.col("admitted")).cast("int").alias("residents")
+    )
+
+
+def _occupancy_step(base: School, batch: DataFrame, log: BatchLog) -> dict[str, DataFrame]:
+    earlier = log.read("accepted", ACCEPTED)
+    on_file = _only(base.student.select("stu_id").unionByName(earlier.select("stu_id")), batch, "stu_id")
+    decided = cut_lineage(settle.accepted_admissions(on_file, _only(base.dormitory, batch, "dorm_id"), batch))
+    accepted = decided.filter(F.col("status") == "ADMITTED").select("seq", "stu_id", "dorm_id")
+    touched = accepted.select("dorm_id").distinct()
+    updated = _room_totals(base, earlier.unionByName(accepted)).join(touched, "dorm_id", "left_semi")
+    return {"accepted": accepted, "room_updates": updated}
+
+
 def occupancy_stream(
     spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None,
     compact_every: int = 50,
@@ -187,34 +229,23 @@ def occupancy_stream(
     rooms it touched.  Returns one row per room with an accepted record:
     dorm_id, admitted, residents (stored + admitted; NULL stays NULL).
     """
-    work = _work(spark, "occupancy_stream", work)
-    base = load_school(spark, location)
-    log = BatchLog(spark, f"{work}/log")
-    accepted_schema = _schema(("seq", LongType()), ("stu_id", StringType()), ("dorm_id", StringType()))
-
-    def totals(accepted: DataFrame) -> DataFrame:
-        per_room = accepted.filter(F.col("dorm_id").isNotNull()).groupBy("dorm_id").agg(
-            F.count(F.lit(1)).alias("admitted")
-        )
-        return per_room.join(base.dormitory.select("dorm_id", "residents"), "dorm_id").select(
-            "dorm_id", "admitted", (F.col("residents") + F.col("admitted")).cast("int").alias("residents")
-        )
+    log = request_stream(
+        spark, location, "admissions", _occupancy_step, {"accepted": ACCEPTED}, "occupancy_stream", work, source,
+        files_per_trigger, compact_every,
+    )
+    return _room_totals(load_school(spark, location), log.read("accepted", ACCEPTED))
 
-    def handle(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        earlier = log.read("accepted", accepted_schema)
-        on_file = _only(base.student.select("stu_id").unionByName(earlier.select("stu_id")), batch, "stu_id")
-        decided = cut_lineage(settle.accepted_admissions(on_file, _only(base.dormitory, batch, "dorm_id"), batch))
-        accepted = decided.filter(F.col("status") == "ADMITTED").select("seq", "stu_id", "dorm_id")
-        touched = accepted.select("dorm_id").distinct()
-        updated = totals(earlier.unionByName(accepted)).join(touched, "dorm_id", "left_semi")
-        return {"accepted": accepted, "room_updates": updated}
 
-    src = stream_table(spark, source or location, "admissions", REQUEST_SCHEMAS["admissions"], files_per_trigger)
-    run_to_end(src, work, handle, {"accepted": accepted_schema}, compact_every)
-    return totals(log.read("accepted", accepted_schema))
+# Sections -------------------------------------------------------------------
 
 
-# Sections -------------------------------------------------------------------
+def _transfer_step(base: School, batch: DataFrame, log: BatchLog) -> dict[str, DataFrame]:
+    requests = batch.filter(F.col("action") == "transfer").select("seq", "stu_id", "class_id")
+    scores = _only(base.exam_score, requests, "stu_id")
+    db = base.with_tables(exam_score=scores, class_section=_only(base.class_section, scores, "course_id"))
+    outcomes = cut_lineage(enrollment.transfer_counts(db, requests)[0])
+    deltas = enrollment.transfer_deltas(outcomes).select(F.col("class_id").alias("key"), F.col("_delta").cast("long"))
+    return {"outcomes": outcomes, "headcount_delta": deltas}
 
 
 def transfer_counts_stream(
@@ -226,21 +257,11 @@ def transfer_counts_stream(
     Outcomes are judged against the tables before the stream, so they do
     not depend on batching.
     """
-    work = _work(spark, "transfer_counts_stream", work)
-    base = load_school(spark, location)
-    log = BatchLog(spark, f"{work}/log")
-
-    def handle(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        requests = batch.filter(F.col("action") == "transfer").select("seq", "stu_id", "class_id")
-        scores = _only(base.exam_score, requests, "stu_id")
-        db = base.with_tables(exam_score=scores, class_section=_only(base.class_section, scores, "course_id"))
-        outcomes, _ = enrollment.transfer_counts(db, requests)
-        outcomes = cut_lineage(outcomes)
-        deltas = enrollment.transfer_deltas(outcomes).select(F.col("class_id").alias("key"), F.col("_delta").cast("long"))
-        return {"outcomes": outcomes, "headcount_delta": deltas}
-
-    src = stream_table(spark, source or location, "class_requests", REQUEST_SCHEMAS["class_requests"], files_per_trigger)
-    run_to_end(src, work, handle, {"outcomes": OUTCOME_SCHEMAS["transfer"], "headcount_delta": DELTA}, compact_every)
+    schemas = {"outcomes": OUTCOME_SCHEMAS["transfer"], "headcount_delta": DELTA}
+    log = request_stream(
+        spark, location, "class_requests", _transfer_step, schemas, "transfer_counts_stream", work, source,
+        files_per_trigger, compact_every,
+    )
     return log.read("outcomes", OUTCOME_SCHEMAS["transfer"])
 
 
@@ -249,29 +270,27 @@ def registration_version(base: School, log: BatchLog) -> School:
     return base.with_tables(class_section=base.class_section.unionByName(added))
 
 
+def _registration_step(base: School, batch: DataFrame, log: BatchLog) -> dict[str, DataFrame]:
+    db = registration_version(base, log)
+    db = db.with_tables(
+        class_section=_only(db.class_section, batch, "class_id"),
+        employee=_only(db.employee, batch, "emp_id", "teacher_id"),
+        course=_only(db.course, batch, "course_id"),
+    )
+    outcomes = cut_lineage(settle.register_class_settled(db, batch)[0])
+    return {"outcomes": outcomes, "class_section_added": enrollment.registration_rows(batch, outcomes)}
+
+
 def section_registration_stream(
     spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None,
     compact_every: int = 50,
 ) -> DataFrame:
     """Section registrations handled one at a time as they arrive."""
-    work = _work(spark, "section_registration_stream", work)
-    base = load_school(spark, location)
-    log = BatchLog(spark, f"{work}/log")
-
-    def handle(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        db = registration_version(base, log)
-        db = db.with_tables(
-            class_section=_only(db.class_section, batch, "class_id"),
-            employee=_only(db.employee, batch, "emp_id", "teacher_id"),
-            course=_only(db.course, batch, "course_id"),
-        )
-        outcomes, _ = settle.register_class_settled(db, batch)
-        outcomes = cut_lineage(outcomes)
-        return {"outcomes": outcomes, "class_section_added": enrollment.registration_rows(batch, outcomes)}
-
-    src = stream_table(spark, source or location, "section_requests", REQUEST_SCHEMAS["section_requests"], files_per_trigger)
     schemas = {"outcomes": OUTCOME_SCHEMAS["register"], "class_section_added": SCHOOL_SCHEMAS["class_section"]}
-    run_to_end(src, work, handle, schemas, compact_every)
+    log = request_stream(
+        spark, location, "section_requests", _registration_step, schemas, "section_registration_stream", work, source,
+        files_per_trigger, compact_every,
+    )
     return log.read("outcomes", OUTCOME_SCHEMAS["register"])
 
 
@@ -316,6 +335,19 @@ def inquiry_window_counts(
     return updates.groupBy("window_start", "window_end", "routine").agg(F.max("n").alias("n"))
 
 
+TRIPLES = _schema(("class_id", StringType()), ("day", DateType()), ("stu_id", StringType()))
+DAY_COUNTS = _schema(("class_id", StringType()), ("day", DateType()), ("n", LongType()))
+
+
+def _demand_step(base: School, batch: DataFrame, log: BatchLog) -> dict[str, DataFrame]:
+    asked = batch.filter(F.col("action") == "enroll").select("class_id", utc_day(F.col("requested_at")).alias("day"), "stu_id")
+    counts = asked.groupBy("class_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    seen = _only(log.read("students", TRIPLES), asked, "day")
+    fresh = asked.filter(F.col("stu_id").isNotNull()).distinct()
+    cond = fresh["class_id"].eqNullSafe(seen["class_id"]) & (fresh["day"] == seen["day"]) & (fresh["stu_id"] == seen["stu_id"])
+    return {"requests": counts, "students": fresh.join(seen, cond, "left_anti")}
+
+
 def section_demand_stream(
     spark: SparkSession, location: str, work: str | None = None, source: str | None = None, files_per_trigger: int | None = None,
     compact_every: int = 50,
@@ -323,26 +355,15 @@ def section_demand_stream(
     """Enrolment requests and exact distinct students per (class_id, UTC day), as requests arrive.
 
     Each batch publishes its request counts and the (class_id, day, stu_id)
-    triples not seen in earlier batches; the result sums both.
+    triples not seen in earlier batches of the same days; the result sums
+    both.
     """
-    work = _work(spark, "section_demand_stream", work)
-    log = BatchLog(spark, f"{work}/log")
-    triples_schema = _schema(("class_id", StringType()), ("day", DateType()), ("stu_id", StringType()))
-    counts_schema = _schema(("class_id", StringType()), ("day", DateType()), ("n", LongType()))
-
-    def handle(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        asked = batch.filter(F.col("action") == "enroll").select("class_id", utc_day(F.col("requested_at")).alias("day"), "stu_id")
-        counts = asked.groupBy("class_id", "day").agg(F.count(F.lit(1)).alias("n"))
-        seen = _only(log.read("students", triples_schema), asked, "day")
-        fresh = asked.filter(F.col("stu_id").isNotNull()).distinct()
-        cond = fresh["class_id"].eqNullSafe(seen["class_id"]) & (fresh["day"] == seen["day"]) & (fresh["stu_id"] == seen["stu_id"])
-        fresh = fresh.join(seen, cond, "left_anti")
-        return {"requests": counts, "students": fresh}
-
-    src = stream_table(spark, source or location, "class_requests", REQUEST_SCHEMAS["class_requests"], files_per_trigger)
-    run_to_end(src, work, handle, {"requests": counts_schema, "students": triples_schema}, compact_every)
-    requests = log.read("requests", counts_schema).groupBy("class_id", "day").agg(F.sum("n").alias("n_requests"))
-    students = log.read("students", triples_schema).groupBy("class_id", "day").agg(F.count(F.lit(1)).alias("n_students"))
+    log = request_stream(
+        spark, location, "class_requests", _demand_step, {"requests": DAY_COUNTS, "students": TRIPLES},
+        "section_demand_stream", work, source, files_per_trigger, compact_every,
+    )
+    requests = log.read("requests", DAY_COUNTS).groupBy("class_id", "day").agg(F.sum("n").alias("n_requests"))
+    students = log.read("students", TRIPLES).groupBy("class_id", "day").agg(F.count(F.lit(1)).alias("n_students"))
     cond = requests["class_id"].eqNullSafe(students["class_id"]) & (requests["day"] == students["day"])
     return requests.join(students, cond, "left").select(
         requests["class_id"], requests["day"], "n_requests", F.coalesce("n_students", F.lit(0)).alias("n_students")
