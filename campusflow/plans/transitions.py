@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from campusflow.operators import enrollment, housing, settle
 from campusflow.operators.capacity import changed_counter_rows
-from campusflow.sources.changes import update_by_key
 from campusflow.plans.common import Appended, Replaced, class_requests, inquiries, school, write_transition
-from campusflow.sources.tables import scan_table
+from campusflow.sources.changes import update_by_key
+from campusflow.sources.tables import School, scan_table
 
 
-def _housing_tables(db, assigned: DataFrame) -> dict:
+def _housing_tables(db: School, assigned: DataFrame) -> dict:
     """Rows of housed students and of their rooms, replacing those keys in the base."""
     moves = assigned.select("stu_id", "dorm_id")
     student = update_by_key(db.student.join(moves.select("stu_id"), "stu_id", "left_semi"), moves, "stu_id")
@@ -75,6 +75,7 @@ def _admit(spark: SparkSession, location: str, job: str, capped: bool) -> DataFr
     db = school(spark, location)
     admissions = _admissions(spark, location)
     outcomes, _, _ = housing.admit_students(db, admissions, capped=capped)
+
     def tables(out: DataFrame) -> dict:
         admitted = housing.admitted_rows(admissions, out)
         counts = admitted.filter(F.col("dorm_id").isNotNull()).groupBy("dorm_id").agg(F.count(F.lit(1)).alias("_delta"))
@@ -98,7 +99,7 @@ def _enroll_requests(spark: SparkSession, location: str) -> DataFrame:
     return class_requests(spark, location, "enroll").select("seq", "stu_id", "class_id")
 
 
-def _enrolment_tables(db, outcomes: DataFrame) -> dict:
+def _enrolment_tables(db: School, outcomes: DataFrame) -> dict:
     counts = outcomes.filter(F.col("status") == "ENROLLED").groupBy("class_id").agg(F.count(F.lit(1)).alias("_delta"))
     sections = changed_counter_rows(db.class_section, counts, "class_id", "headcount")
     return {"exam_score": Appended(enrollment.enrolment_rows(outcomes)), "class_section": Replaced(sections, "class_id")}
@@ -145,7 +146,7 @@ def transfer_counts(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _transfer_tables(db, outcomes: DataFrame) -> dict:
+def _transfer_tables(db: School, outcomes: DataFrame) -> dict:
     """Score rows of moved students and rows of touched sections, replacing those keys."""
     moved = outcomes.filter(F.col("status") == "TRANSFERRED")
     touched = db.with_tables(
