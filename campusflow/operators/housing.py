@@ -241,3 +241,26 @@ def apply_admissions(db: School, admissions: DataFrame, outcomes: DataFrame) ->
         "residents",
     )
     return student, dormitory
+
+
+ADMIT_STUDENTS_SQL = """
+WITH a AS (SELECT a.*, a.stu_id IN (SELECT stu_id FROM student) AS dup,
+                  a.dorm_id IS NOT NULL AND a.dorm_id NOT IN (SELECT dorm_id FROM dormitory) AS bad_room
+           FROM admissions a),
+f AS (SELECT stu_id, min(seq) AS first_seq FROM a WHERE NOT dup AND NOT bad_room GROUP BY stu_id)
+SELECT a.seq, a.stu_id, a.dorm_id,
+       CASE WHEN a.dup THEN 'DUPLICATE_STUDENT' WHEN a.bad_room THEN 'UNKNOWN_DORM'
+            WHEN a.seq > f.first_seq THEN 'DEFERRED' ELSE 'ADMITTED' END AS status
+FROM a LEFT JOIN f ON f.stu_id = a.stu_id
+"""
+
+AVAILABLE_ROOM_COUNTS_SQL = """
+WITH x AS (SELECT stu_id, min(sex) AS sex FROM student WHERE sex IS NOT NULL GROUP BY stu_id HAVING min(sex) = max(sex)),
+f AS (SELECT sex_limit AS sex, count(*) AS n_rooms, CAST(sum(capacity - residents) AS BIGINT) AS free_beds, min(dorm_id) AS first_room
+      FROM dormitory WHERE sex_limit IS NOT NULL AND residents < capacity GROUP BY sex_limit)
+SELECT i.seq, i.person_id AS stu_id, x.sex,
+       CASE WHEN x.sex IS NOT NULL THEN coalesce(f.n_rooms, 0) END AS n_rooms,
+       CASE WHEN x.sex IS NOT NULL THEN coalesce(f.free_beds, 0) END AS free_beds, f.first_room
+FROM inquiries i LEFT JOIN x ON x.stu_id = i.person_id LEFT JOIN f ON f.sex = x.sex
+WHERE i.routine = 'rooms'
+"""

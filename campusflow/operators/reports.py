@@ -165,3 +165,12 @@ def transcript_teachers(db: School) -> DataFrame:
         .join(teachers, "course_id")
         .select("stu_id", "course_name", "score", "emp_name", "n_sections")
     )
+
+
+TRANSCRIPT_TEACHERS_SQL = """
+WITH t AS (SELECT s.course_id, e.emp_name, count(*) AS n_sections
+           FROM class_section s JOIN employee e ON e.emp_id = s.teacher_id GROUP BY s.course_id, e.emp_name)
+SELECT x.stu_id, c.course_name, x.score, t.emp_name, t.n_sections
+FROM exam_score x JOIN course c ON c.course_id = x.course_id JOIN t ON t.course_id = x.course_id
+WHERE x.stu_id IN (SELECT stu_id FROM student)
+"""

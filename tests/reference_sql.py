@@ -10,12 +10,13 @@ import os
 
 import duckdb
 
-from campusflow.operators import grades, housing, integrity, payroll, people, reports, requests, sections
+from campusflow.operators import enrollment, grades, housing, integrity, payroll, people, reports, requests, sections, settle
 from campusflow.plans import integrity as integrity_jobs
 from campusflow.plans import payroll as payroll_jobs
 from campusflow.plans import reports as report_jobs
 from campusflow.plans import requests as request_jobs
 from campusflow.plans import transitions
+from campusflow.streaming import jobs as streams
 
 PAIRS = {
     "check_columns": (integrity_jobs.check_columns, integrity.CHECK_COLUMNS_SQL),
@@ -66,6 +67,13 @@ PAIRS = {
     "section_demand": (report_jobs.section_demand, sections.SECTION_DEMAND_SQL),
     "inquiry_window_counts": (request_jobs.inquiry_window_counts_batch, requests.INQUIRY_WINDOW_COUNTS_SQL),
     "section_demand_by_day": (request_jobs.section_demand_by_day, requests.SECTION_DEMAND_BY_DAY_SQL),
+    "admit_students": (transitions.admit_students, housing.ADMIT_STUDENTS_SQL),
+    "available_room_counts": (transitions.available_room_counts, housing.AVAILABLE_ROOM_COUNTS_SQL),
+    "register_class": (transitions.register_class, enrollment.REGISTER_CLASS_SQL),
+    "section_registration_stream": (streams.section_registration_stream, settle.REGISTER_CLASS_SETTLED_SQL),
+    "transfer_counts": (transitions.transfer_counts, enrollment.TRANSFER_COUNTS_SQL),
+    "occupancy_stream": (streams.occupancy_stream, settle.OCCUPANCY_SQL),
+    "transcript_teachers": (report_jobs.transcript_teachers, reports.TRANSCRIPT_TEACHERS_SQL),
 }
 
 
