@@ -264,3 +264,42 @@ SELECT i.seq, i.person_id AS stu_id, x.sex,
 FROM inquiries i LEFT JOIN x ON x.stu_id = i.person_id LEFT JOIN f ON f.sex = x.sex
 WHERE i.routine = 'rooms'
 """
+
+
+ASSIGN_DORMITORY_SQL = """
+WITH k AS (SELECT stu_id, count(dorm_id) > 0 AS housed FROM student GROUP BY stu_id),
+r AS (SELECT q.seq, q.stu_id, q.dorm_id, k.stu_id IS NULL AS unknown, k.housed,
+             EXISTS (SELECT 1 FROM student s WHERE s.stu_id = q.stu_id AND s.dorm_id = q.dorm_id) AS here,
+             d.capacity, d.residents
+      FROM dorm_requests q LEFT JOIN k ON k.stu_id = q.stu_id LEFT JOIN dormitory d ON d.dorm_id = q.dorm_id),
+e AS (SELECT *, NOT unknown AND NOT here AND NOT housed AS eligible FROM r),
+f AS (SELECT stu_id, min(seq) AS first_seq FROM e WHERE eligible GROUP BY stu_id),
+p AS (SELECT e.*, e.eligible AND e.seq > f.first_seq AS deferred FROM e LEFT JOIN f ON f.stu_id = e.stu_id),
+c AS (SELECT *, coalesce(sum(CASE WHEN eligible AND NOT deferred THEN 1 ELSE 0 END)
+                OVER (PARTITION BY dorm_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior
+      FROM p)
+SELECT seq, stu_id, dorm_id,
+       CASE WHEN unknown THEN 'UNKNOWN_STUDENT' WHEN here THEN 'ALREADY_HERE' WHEN housed THEN 'ALREADY_ELSEWHERE'
+            WHEN deferred THEN 'DEFERRED'
+            WHEN dorm_id IS NULL OR capacity IS NULL OR residents IS NULL OR residents + prior >= capacity THEN 'FULL'
+            ELSE 'ASSIGNED' END AS status
+FROM c
+"""
+
+ADMIT_STUDENTS_CAPPED_SQL = """
+WITH a AS (SELECT a.*, a.stu_id IN (SELECT stu_id FROM student) AS dup,
+                  a.dorm_id IS NOT NULL AND a.dorm_id NOT IN (SELECT dorm_id FROM dormitory) AS bad_room,
+                  d.capacity, d.residents
+           FROM admissions a LEFT JOIN dormitory d ON d.dorm_id = a.dorm_id),
+f AS (SELECT stu_id, min(seq) AS first_seq FROM a WHERE NOT dup AND NOT bad_room GROUP BY stu_id),
+p AS (SELECT a.*, NOT dup AND NOT bad_room AS eligible, NOT dup AND NOT bad_room AND a.seq > f.first_seq AS deferred
+      FROM a LEFT JOIN f ON f.stu_id = a.stu_id),
+c AS (SELECT *, coalesce(sum(CASE WHEN eligible AND NOT deferred THEN 1 ELSE 0 END)
+                OVER (PARTITION BY dorm_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior
+      FROM p)
+SELECT seq, stu_id, dorm_id,
+       CASE WHEN dup THEN 'DUPLICATE_STUDENT' WHEN bad_room THEN 'UNKNOWN_DORM' WHEN deferred THEN 'DEFERRED'
+            WHEN dorm_id IS NOT NULL AND (capacity IS NULL OR residents IS NULL OR residents + prior >= capacity) THEN 'FULL'
+            ELSE 'ADMITTED' END AS status
+FROM c
+"""

@@ -68,6 +68,9 @@ PAIRS = {
     "inquiry_window_counts": (request_jobs.inquiry_window_counts_batch, requests.INQUIRY_WINDOW_COUNTS_SQL),
     "section_demand_by_day": (request_jobs.section_demand_by_day, requests.SECTION_DEMAND_BY_DAY_SQL),
     "admit_students": (transitions.admit_students, housing.ADMIT_STUDENTS_SQL),
+    "admit_students_capped": (transitions.admit_students_capped, housing.ADMIT_STUDENTS_CAPPED_SQL),
+    "assign_dormitory": (transitions.assign_dormitory, housing.ASSIGN_DORMITORY_SQL),
+    "enroll": (transitions.enroll, enrollment.ENROLL_SQL),
     "available_room_counts": (transitions.available_room_counts, housing.AVAILABLE_ROOM_COUNTS_SQL),
     "register_class": (transitions.register_class, enrollment.REGISTER_CLASS_SQL),
     "section_registration_stream": (streams.section_registration_stream, settle.REGISTER_CLASS_SETTLED_SQL),
