@@ -71,6 +71,8 @@ PAIRS = {
     "admit_students_capped": (transitions.admit_students_capped, housing.ADMIT_STUDENTS_CAPPED_SQL),
     "assign_dormitory": (transitions.assign_dormitory, housing.ASSIGN_DORMITORY_SQL),
     "enroll": (transitions.enroll, enrollment.ENROLL_SQL),
+    "transfer_enrollment": (transitions.transfer_enrollment, enrollment.TRANSFER_ENROLLMENT_SQL),
+    "allocate_rooms_first_fit": (transitions.allocate_rooms_first_fit, settle.ALLOCATE_ROOMS_FIRST_FIT_SQL),
     "available_room_counts": (transitions.available_room_counts, housing.AVAILABLE_ROOM_COUNTS_SQL),
     "register_class": (transitions.register_class, enrollment.REGISTER_CLASS_SQL),
     "section_registration_stream": (streams.section_registration_stream, settle.REGISTER_CLASS_SETTLED_SQL),
