@@ -254,3 +254,19 @@ def test_id_card_reasons(spark):
     df = spark.createDataFrame([(c, b) for c, b, _ in cards], "card string, birth date")
     got = [r["reason"] for r in df.select(id_card_problem(F.col("card"), F.col("birth")).alias("reason")).collect()]
     assert got == [reason for _, _, reason in cards]
+
+
+def test_ordering_operators_on_empty_input(spark):
+    from campusflow.operators import settle
+
+    db = seed_school(spark, exam_score=[])
+    assert grades.student_average_ranking(db).count() == 0
+    assert grades.top_students_per_course(db).count() == 0
+    housed = seed_school(spark)
+    allocation, students, _ = settle.allocate_rooms_first_fit(housed)
+    assert allocation.count() == 0 and students.count() == 4
+    none = _req(spark, "seq long, stu_id string, dorm_id string", [])
+    outcomes, _, _ = settle.assign_dormitory_settled(housed, none)
+    assert outcomes.count() == 0
+    outcomes, _, _ = settle.enroll_settled(housed, _req(spark, "seq long, stu_id string, class_id string", []))
+    assert outcomes.count() == 0
