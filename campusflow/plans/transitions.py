@@ -87,6 +87,37 @@ def _admit(spark: SparkSession, location: str, job: str, capped: bool) -> DataFr
     return write_transition(spark, location, job, outcomes, tables)
 
 
+def admit_students_settled(spark: SparkSession, location: str) -> DataFrame:
+    """New student records handled one at a time, refusing full rooms (batch form of the stream)."""
+    db = school(spark, location)
+    admissions = _admissions(spark, location)
+    outcomes, _, _ = settle.admit_students_settled(db, admissions)
+
+    def tables(out: DataFrame) -> dict:
+        admitted = housing.admitted_rows(admissions, out)
+        counts = admitted.filter(F.col("dorm_id").isNotNull()).groupBy("dorm_id").agg(F.count(F.lit(1)).alias("_delta"))
+        return {
+            "student": Appended(admitted),
+            "dormitory": Replaced(changed_counter_rows(db.dormitory, counts, "dorm_id", "residents"), "dorm_id"),
+        }
+
+    return write_transition(spark, location, "admit_students_settled", outcomes, tables)
+
+
+def register_class_settled(spark: SparkSession, location: str) -> DataFrame:
+    """Section registrations handled one at a time (batch form of the stream)."""
+    db = school(spark, location)
+    requests = scan_table(spark, location, "section_requests")
+    outcomes, _ = settle.register_class_settled(db, requests)
+    return write_transition(
+        spark,
+        location,
+        "register_class_settled",
+        outcomes,
+        lambda out: {"class_section": Appended(enrollment.registration_rows(requests, out))},
+    )
+
+
 def admit_students(spark: SparkSession, location: str) -> DataFrame:
     return _admit(spark, location, "admit_students", capped=False)
 
@@ -216,6 +247,8 @@ def available_room_counts(spark: SparkSession, location: str) -> DataFrame:
 
 # Jobs of (spark, location) in this module, by name.
 JOBS = (
+    "admit_students_settled",
+    "register_class_settled",
     "assign_dormitory",
     "assign_dormitory_settled",
     "allocate_rooms_first_fit",

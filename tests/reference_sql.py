@@ -76,6 +76,7 @@ PAIRS = {
     "available_room_counts": (transitions.available_room_counts, housing.AVAILABLE_ROOM_COUNTS_SQL),
     "register_class": (transitions.register_class, enrollment.REGISTER_CLASS_SQL),
     "section_registration_stream": (streams.section_registration_stream, settle.REGISTER_CLASS_SETTLED_SQL),
+    "register_class_settled": (transitions.register_class_settled, settle.REGISTER_CLASS_SETTLED_SQL),
     "transfer_counts": (transitions.transfer_counts, enrollment.TRANSFER_COUNTS_SQL),
     "occupancy_stream": (streams.occupancy_stream, settle.OCCUPANCY_SQL),
     "transcript_teachers": (report_jobs.transcript_teachers, reports.TRANSCRIPT_TEACHERS_SQL),
