@@ -1,40 +1,32 @@
 """Shared working folder for written results and lineage cuts.
 
-Jobs write their tables under the folder named by ``spark.checkpoint.dir``,
-which on a cluster must be shared storage every executor can reach.  Only a
-local-mode session without the setting gets a private temporary folder.
+Jobs write their tables under the folder named by ``spark.checkpoint.dir``.
+A session without the setting gets a fresh folder under ``/tmp`` of its
+default file system, which on a cluster is shared storage.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_LOCAL_BASES: dict[int, str] = {}
+_FALLBACKS: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the base folder for job output, taken from the session."""
     sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
-    if base:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(base)
-        return base.rstrip("/")
-    key = id(sc._jsc)
-    if key not in _LOCAL_BASES:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder "
-                "(HDFS, object store) before running jobs on a cluster"
-            )
-        _LOCAL_BASES[key] = tempfile.mkdtemp(prefix="campusflow-")
-        sc.setCheckpointDir(_LOCAL_BASES[key])
-    return _LOCAL_BASES[key]
+    base = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if sc.applicationId not in _FALLBACKS:
+            path = sc._jvm.org.apache.hadoop.fs.Path(f"/tmp/campusflow-{uuid.uuid4().hex[:12]}")
+            fs = sc._jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+            _FALLBACKS[sc.applicationId] = fs.makeQualified(path).toString()
+        base = _FALLBACKS[sc.applicationId]
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
+    return base.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
