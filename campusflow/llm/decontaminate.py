@@ -204,7 +204,7 @@ def find_leaks(
     def search(index):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in (batch.slice(i, 4000) for i in range(0, batch.num_rows, 4000)):
+                for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
                     ids = part.column(0).to_pylist()
                     rows = [(ids[d], *rest) for d, *rest in index.value.search(part.column(1).to_pylist())]
                     columns = list(zip(*rows, strict=True)) or [()] * 5

@@ -68,7 +68,7 @@ class _Words(dict):
 class TextEncoder:
     """Encodes texts exactly as the tokenizer would, remembering up to ``limit`` words."""
 
-    def __init__(self, vocabulary: str, limit: int = 600_000):
+    def __init__(self, vocabulary: str, limit: int = 400_000):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their names are ordinary text in a document
         self.first = _Words(self.tokenizer, "", 50_000)
