@@ -19,7 +19,8 @@ def exact(value: Column) -> Column:
 
 def mean_half_up(total: Column, count: Column, scale: int = 2, precision: int = 5) -> Column:
     """round_half_up(total / count, scale) as decimal(precision, scale); NULL when count is 0."""
-    ratio = total / F.when(count > 0, count).cast("decimal(20,0)")
+    # A sum of sums is wider; the division would then keep too few digits to round once.
+    ratio = total.cast(EXACT) / F.when(count > 0, count).cast("decimal(20,0)")
     return F.round(ratio, scale).try_cast(f"decimal({precision},{scale})")
 
 

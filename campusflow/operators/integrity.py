@@ -23,6 +23,7 @@ from campusflow.sources.schema import (
     first_column,
 )
 from campusflow.sources.tables import School
+from campusflow.workspace import cut_lineage
 
 
 def column_rules(table: str) -> list[tuple[str, str, Column]]:
@@ -353,6 +354,23 @@ FROM course c
 """
 
 
+def _first_claims(changes: DataFrame) -> DataFrame:
+    """The changes accepted when taken in ``seq`` order, each old and each new key once.
+
+    Each round accepts the changes that are first for both of their keys and drops
+    those that compete with them; what is left, few after a round or two, goes on.
+    """
+    accepted, left = None, cut_lineage(changes)
+    while accepted is None or not left.isEmpty():
+        first = left
+        for key in ("old_key", "new_key"):
+            first = first.join(left.groupBy(key).agg(F.min("seq").alias("seq")), [key, "seq"], "left_semi")
+        first = cut_lineage(first)
+        accepted = first if accepted is None else accepted.unionByName(first)
+        left = cut_lineage(left.join(first, "old_key", "left_anti").join(first, "new_key", "left_anti"))
+    return accepted
+
+
 def restrict_key_update(db: School, table: str, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Change primary key values of ``table`` where nothing refers to the old key.
 
@@ -382,11 +400,10 @@ def restrict_key_update(db: School, table: str, changes: DataFrame) -> tuple[Dat
     else:
         req = req.withColumn("_referenced", F.lit(False))
     ok = F.col("_known") & ~F.col("_referenced") & F.col("_free")
-    first_old = req.filter(ok).groupBy(F.col("old_key").alias("_fo")).agg(F.min("seq").alias("_fo_seq"))
-    first_new = req.filter(ok).groupBy(F.col("new_key").alias("_fn")).agg(F.min("seq").alias("_fn_seq"))
-    req = req.join(first_old, req["old_key"] == first_old["_fo"], "left").join(
-        first_new, req["new_key"] == first_new["_fn"], "left"
-    )
+    accepted = _first_claims(req.filter(ok).select("seq", "old_key", "new_key"))
+    by_old = accepted.select(F.col("old_key").alias("_fo"), F.col("seq").alias("_fo_seq"))
+    by_new = accepted.select(F.col("new_key").alias("_fn"), F.col("seq").alias("_fn_seq"))
+    req = req.join(by_old, req["old_key"] == by_old["_fo"], "left").join(by_new, req["new_key"] == by_new["_fn"], "left")
     status = (
         F.when(~F.col("_known"), F.lit("UNKNOWN_KEY"))
         .when(F.col("_referenced"), F.lit("REFERENCED"))

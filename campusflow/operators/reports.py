@@ -142,35 +142,67 @@ HAVING min(e.score) >= 90
 """
 
 
-def transcript_teachers(db: School) -> DataFrame:
-    """Each student's courses and scores with the teachers of the course.
-
-    One row per score row of a known student and known course, and per
-    known teacher of that course: stu_id, course_name, score, emp_name,
-    n_sections (that teacher's section rows for the course).  Sections are
-    counted per (course, teacher) before the join, so a course with
-    thousands of sections adds one row per teacher, not per section.
+def transcript_scores(db: School, students: DataFrame | None = None) -> DataFrame:
+    """One row per score of a known student in a known course: stu_id, course_id, course_name, score.
+
+    ``students`` (a table with stu_id) limits the transcript to those named in it,
+    before anything is joined.
     """
-    teachers = (
+    wanted = db.student if students is None else students.join(db.student, "stu_id", "left_semi")
+    return (
+        db.exam_score.join(wanted.select("stu_id").distinct(), "stu_id", "left_semi")
+        .join(db.course.select("course_id", "course_name"), "course_id")
+        .select("stu_id", "course_id", "course_name", "score")
+    )
+
+
+TRANSCRIPT_SCORES_SQL = """
+SELECT x.stu_id, x.course_id, c.course_name, x.score
+FROM exam_score x JOIN course c ON c.course_id = x.course_id
+WHERE x.stu_id IN (SELECT stu_id FROM student)
+"""
+
+
+def course_teachers(db: School) -> DataFrame:
+    """Who teaches each course: course_id, teacher_id, emp_name, n_sections, for teachers on file."""
+    return (
         db.class_section.groupBy("course_id", "teacher_id")
         .agg(F.count(F.lit(1)).alias("n_sections"))
         .join(db.employee.select(F.col("emp_id").alias("teacher_id"), "emp_name"), "teacher_id")
-        .groupBy("course_id", "emp_name")
-        .agg(F.sum("n_sections").alias("n_sections"))
+        .select("course_id", "teacher_id", "emp_name", "n_sections")
     )
-    known = db.student.select("stu_id").distinct()
-    return (
-        db.exam_score.join(known, "stu_id", "left_semi")
-        .join(db.course.select("course_id", "course_name"), "course_id")
-        .join(teachers, "course_id")
-        .select("stu_id", "course_name", "score", "emp_name", "n_sections")
+
+
+COURSE_TEACHERS_SQL = """
+SELECT s.course_id, s.teacher_id, e.emp_name, count(*) AS n_sections
+FROM class_section s JOIN employee e ON e.emp_id = s.teacher_id
+GROUP BY s.course_id, s.teacher_id, e.emp_name
+"""
+
+
+def section_roster(enrollment: DataFrame, sections: DataFrame, students: DataFrame) -> DataFrame:
+    """The students of each class section: class_id, stu_id, known_student, stu_name.
+
+    Only sections on file have a roster.  A name is given if all records of the
+    student that have one agree.
+    """
+    names = students.groupBy("stu_id").agg(
+        F.min("stu_name").alias("low"), F.max("stu_name").alias("high"), F.lit(True).alias("known")
+    )
+    seats = enrollment.select("class_id", "stu_id").join(sections.select("class_id").distinct(), "class_id", "left_semi")
+    return seats.distinct().join(names, "stu_id", "left").select(
+        "class_id",
+        "stu_id",
+        F.coalesce("known", F.lit(False)).alias("known_student"),
+        F.when(F.col("low") == F.col("high"), F.col("low")).alias("stu_name"),
     )
 
 
-TRANSCRIPT_TEACHERS_SQL = """
-WITH t AS (SELECT s.course_id, e.emp_name, count(*) AS n_sections
-           FROM class_section s JOIN employee e ON e.emp_id = s.teacher_id GROUP BY s.course_id, e.emp_name)
-SELECT x.stu_id, c.course_name, x.score, t.emp_name, t.n_sections
-FROM exam_score x JOIN course c ON c.course_id = x.course_id JOIN t ON t.course_id = x.course_id
-WHERE x.stu_id IN (SELECT stu_id FROM student)
+SECTION_ROSTER_SQL = """
+SELECT e.class_id, e.stu_id, count(s.stu_id) > 0 AS known_student,
+       CASE WHEN count(DISTINCT s.stu_name) = 1 THEN min(s.stu_name) END AS stu_name
+FROM (SELECT DISTINCT class_id, stu_id FROM section_enrollment
+      WHERE class_id IN (SELECT class_id FROM class_section)) e
+LEFT JOIN student s ON s.stu_id = e.stu_id
+GROUP BY e.class_id, e.stu_id
 """

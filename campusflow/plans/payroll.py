@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +25,13 @@ def payroll_audit_all(spark: SparkSession, location: str) -> DataFrame:
 
 
 def monthly_payroll_run(spark: SparkSession, location: str) -> DataFrame:
-    """Write the month's pay table; a rerun for the month replaces its partition."""
+    """Write the month's pay table; a rerun for the month replaces its partition.
+
+    Each school, told apart by its location, has a folder of its own.
+    """
     month = ops.PAY_RUN_MONTH
     run = ops.monthly_payroll_run(school(spark, location), month).withColumn("pay_month", F.lit(month))
-    target = f"{shared_dir(spark)}/payroll_runs"
+    target = f"{shared_dir(spark)}/payroll_runs/{sha256(location.rstrip('/').encode()).hexdigest()[:16]}"
     (
         run.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

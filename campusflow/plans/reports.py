@@ -33,8 +33,18 @@ def honor_roll(spark: SparkSession, location: str) -> DataFrame:
     return reports.honor_roll(school(spark, location))
 
 
-def transcript_teachers(spark: SparkSession, location: str) -> DataFrame:
-    return reports.transcript_teachers(school(spark, location))
+def transcript_scores(spark: SparkSession, location: str) -> DataFrame:
+    return reports.transcript_scores(school(spark, location))
+
+
+def course_teachers(spark: SparkSession, location: str) -> DataFrame:
+    return reports.course_teachers(school(spark, location))
+
+
+def section_roster(spark: SparkSession, location: str) -> DataFrame:
+    db = school(spark, location)
+    enrollment = spark.read.parquet(f"{location.rstrip('/')}/section_enrollment.parquet")
+    return reports.section_roster(enrollment, db.class_section, db.student)
 
 
 def all_section_exam_stats(spark: SparkSession, location: str) -> DataFrame:
@@ -149,7 +159,9 @@ JOBS = (
     "students_by_sex",
     "average_age",
     "honor_roll",
-    "transcript_teachers",
+    "transcript_scores",
+    "course_teachers",
+    "section_roster",
     "all_section_exam_stats",
     "grade_distribution",
     "course_pass_rates",

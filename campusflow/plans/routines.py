@@ -7,7 +7,7 @@ the DataFrame operators use, and temporary SQL table functions over them:
 * ``class_score(stu_id, id_card, class_id)``
 * ``payroll(emp_id, pay_month)``
 * ``class_exam_stats(emp_id, id_card, class_id)``
-* ``available_rooms(stu_id)``
+* ``available_rooms(stu_id)``, ``available_room_count(stu_id)``
 
 A single call answers one request, as a stored-procedure call did:
 ``SELECT * FROM score_summary('S210012345', '...')``.  A table of requests
@@ -70,6 +70,7 @@ def _views(db: School) -> dict[str, DataFrame]:
         .join(db.course.select("course_id").distinct(), "course_id", "left_semi"),
         "course_stats": course_score_stats(db.exam_score),
         "free_rooms": free_rooms(db),
+        "free_room_counts": free_rooms(db).groupBy("sex_limit").agg(F.countDistinct("dorm_id").alias("n_rooms")),
         "student_sex": student_sex(db),
     }
 
@@ -128,7 +129,7 @@ RETURN SELECT emp_id, pay_month, semester, base, rate, hours, gross, tax,
 CREATE OR REPLACE TEMPORARY FUNCTION class_exam_stats(p_emp_id STRING, p_id_card STRING, p_class_id STRING)
 RETURNS TABLE (emp_id STRING, class_id STRING, average_score DECIMAL(5,2), {_BANDS_TYPED})
 RETURN SELECT r.emp_id, r.class_id,
-              CAST(round(sum(st.total) / CAST(nullif(sum(st.n_graded), 0) AS DECIMAL(20,0)), 2) AS DECIMAL(5,2)),
+              CAST(round(CAST(sum(st.total) AS DECIMAL(24,6)) / CAST(nullif(sum(st.n_graded), 0) AS DECIMAL(20,0)), 2) AS DECIMAL(5,2)),
               {_BANDS_SUM}
        FROM (SELECT p_emp_id AS emp_id, p_id_card AS id_card, p_class_id AS class_id) r
        LEFT JOIN {PREFIX}employee_cards c ON c.emp_id = r.emp_id AND c.id_card = r.id_card
@@ -142,6 +143,15 @@ RETURNS TABLE (stu_id STRING, dorm_id STRING)
 RETURN SELECT x.stu_id, f.dorm_id
        FROM {PREFIX}student_sex x JOIN {PREFIX}free_rooms f ON f.sex_limit = x.sex
        WHERE x.stu_id = p_stu_id
+""",
+    "available_room_count": f"""
+CREATE OR REPLACE TEMPORARY FUNCTION available_room_count(p_stu_id STRING)
+RETURNS TABLE (stu_id STRING, n_rooms BIGINT)
+RETURN SELECT r.stu_id, coalesce(max(f.n_rooms), 0)
+       FROM (SELECT p_stu_id AS stu_id) r
+       LEFT JOIN {PREFIX}student_sex x ON x.stu_id = r.stu_id
+       LEFT JOIN {PREFIX}free_room_counts f ON f.sex_limit = x.sex
+       GROUP BY r.stu_id
 """,
 }
 
@@ -158,8 +168,7 @@ def register_routines(spark: SparkSession, db: School) -> list[str]:
 def sql_routines(spark: SparkSession, location: str) -> DataFrame:
     """Answer every portal call by calling its routine by name from SQL.
 
-    One row per call of the score, pay and exam routines: routine, seq and
-    the answer as JSON.  Room lists are counted per call (n_rooms) rather
+    One row per call: routine, seq and the answer as JSON.  Room lists are counted per call (n_rooms) rather
     than listed, so the answer stays one row per call.
     """
     register_routines(spark, school(spark, location))
@@ -182,6 +191,9 @@ UNION ALL
 SELECT 'exam_stats', i.seq, to_json(named_struct('average_score', a.average_score, 'n_90_up', a.n_90_up,
        'n_70_90', a.n_70_90, 'n_60_70', a.n_60_70, 'n_below_60', a.n_below_60))
 FROM {i} i, LATERAL class_exam_stats(i.person_id, i.id_card, i.class_id) a WHERE i.routine = 'exam_stats'
+UNION ALL
+SELECT 'rooms', i.seq, to_json(named_struct('n_rooms', a.n_rooms))
+FROM {i} i, LATERAL available_room_count(i.person_id) a WHERE i.routine = 'rooms'
 """
     )
 

@@ -11,6 +11,7 @@ object stores and local disk.  Assumes a single writer per location.
 from __future__ import annotations
 
 import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create ``path`` with ``text``; fails if it already exists."""
+    """Create ``path`` with ``text``; fails if it already exists.
+
+    The text is written under another name first, so a file that is there is complete.
+    """
     fs, jpath = filesystem(spark, path)
-    out = fs.create(jpath, False)
+    if fs.exists(jpath):
+        raise FileExistsError(path)
+    draft = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:12]}.draft")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(draft, jpath):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -109,11 +109,11 @@ class BatchLog:
 def stream_table(
     spark: SparkSession, location: str, table: str, schema: StructType, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read ``<location>/<table>*.parquet`` as a stream of files."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Read ``<location>/<table>*.parquet``, single files or folders of part files, as a stream."""
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(location)
+    return reader.parquet(f"{location.rstrip('/')}/{table}*.parquet")
 
 
 def run_to_end(

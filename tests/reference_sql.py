@@ -79,7 +79,9 @@ PAIRS = {
     "register_class_settled": (transitions.register_class_settled, settle.REGISTER_CLASS_SETTLED_SQL),
     "transfer_counts": (transitions.transfer_counts, enrollment.TRANSFER_COUNTS_SQL),
     "occupancy_stream": (streams.occupancy_stream, settle.OCCUPANCY_SQL),
-    "transcript_teachers": (report_jobs.transcript_teachers, reports.TRANSCRIPT_TEACHERS_SQL),
+    "transcript_scores": (report_jobs.transcript_scores, reports.TRANSCRIPT_SCORES_SQL),
+    "course_teachers": (report_jobs.course_teachers, reports.COURSE_TEACHERS_SQL),
+    "section_roster": (report_jobs.section_roster, reports.SECTION_ROSTER_SQL),
 }
 
 

@@ -99,21 +99,15 @@ def test_available_room_counts(spark, scale):
     assert got == want
 
 
-def test_transcript_teachers(spark, scale):
-    loc = data_dir(scale)
-    known = {s["stu_id"] for s in rows(loc, "student")}
-    names = {c["course_id"]: c["course_name"] for c in rows(loc, "course")}
-    staff = {e["emp_id"]: e["emp_name"] for e in rows(loc, "employee")}
-    per_teacher = defaultdict(lambda: defaultdict(int))
-    for c in rows(loc, "class_section"):
-        if c["teacher_id"] in staff:
-            per_teacher[c["course_id"]][staff[c["teacher_id"]]] += 1
-    want = defaultdict(int)
-    for e in rows(loc, "exam_score"):
-        if e["stu_id"] in known and e["course_id"] in names:
-            for emp, n in per_teacher[e["course_id"]].items():
-                want[(e["stu_id"], names[e["course_id"]], e["score"], emp, n)] += 1
-    got = defaultdict(int)
-    for r in reports.transcript_teachers(load_school(spark, loc)).collect():
-        got[(r["stu_id"], r["course_name"], r["score"], r["emp_name"], r["n_sections"])] += 1
-    assert got == want
+def test_transcript_of_some_students(spark, scale):
+    db = load_school(spark, data_dir(scale))
+    some = db.student.select("stu_id").distinct().orderBy("stu_id").limit(20)
+    named = {r["stu_id"] for r in some.collect()}
+    want = sorted(map(str, (r for r in reports.transcript_scores(db).collect() if r["stu_id"] in named)))
+    assert sorted(map(str, reports.transcript_scores(db, some).collect())) == want
+
+
+def test_teachers_who_share_a_name_stay_apart(spark, scale):
+    db = load_school(spark, data_dir(scale))
+    got = reports.course_teachers(db)
+    assert got.select("course_id", "teacher_id").distinct().count() == got.select("course_id", "teacher_id", "emp_name").distinct().count()

@@ -16,7 +16,7 @@ JOBS = {
     "all_section_exam_stats": reports.all_section_exam_stats,
     "payroll": payroll.payroll,
     "payroll_audit_all": payroll.payroll_audit_all,
-    "transcript_teachers": reports.transcript_teachers,
+    "transcript_scores": reports.transcript_scores,
     "top_students_per_course": reports.top_students_per_course,
     "available_room_counts": transitions.available_room_counts,
     "integrity_summary": integrity.integrity_summary,
