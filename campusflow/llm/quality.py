@@ -20,9 +20,12 @@ from campusflow.llm.features import text_features
 from campusflow.llm.toxicity import labelled_texts
 
 
-@F.pandas_udf("array<double>")
-def _features(texts: pd.Series) -> pd.Series:
-    return texts.map(text_features)
+def _features(text: str) -> Column:
+    @F.pandas_udf("array<double>")
+    def of(texts: pd.Series) -> pd.Series:
+        return texts.map(text_features)
+
+    return of(text)
 
 
 def _odds(chance: Column) -> Column:
