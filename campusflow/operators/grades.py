@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.numbers import exact, half_up_int, mean_half_up
 from campusflow.operators.ordering import global_prefix_sum
-from campusflow.sources.tables import School
+from campusflow.sources.tables import School, rows_for
 
 PASS_MARK = 60
 # Score bands of the exam statistics: [90, inf), [70, 90), [60, 70), (-inf, 60).
@@ -126,12 +126,11 @@ FROM exam_score GROUP BY course_id HAVING count(score) > 0
 """
 
 
-def _identity(db: School, person: str, card: str, table: str = "student", key: str = "stu_id") -> DataFrame:
-    """(person, card, verified) for request pairs held exactly by a row of ``table``."""
+def _identity(people: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    """(key, id_card, verified) for the people of ``requests``, as their rows hold them."""
     return (
-        db.table(table)
-        .select(F.col(key).alias(person), F.col("id_card").alias(card))
-        .filter(F.col(person).isNotNull() & F.col(card).isNotNull())
+        rows_for(people.select(key, "id_card"), requests, key)
+        .filter(F.col("id_card").isNotNull())
         .distinct()
         .withColumn("verified", F.lit(True))
     )
@@ -141,22 +140,17 @@ def routine_requests(inquiries: DataFrame, routine: str) -> DataFrame:
     return inquiries.filter(F.col("routine") == routine)
 
 
-def score_summary(db: School, requests: DataFrame) -> DataFrame:
-    """Answer score-summary requests (seq, stu_id, id_card).
-
-    Count and credits use the student's score rows whose course exists and
-    are reported only for a verified id card; best, worst and mean use all
-    the student's non-NULL scores regardless of the card.
-    """
-    pairs = db.exam_score.groupBy("stu_id", "course_id").agg(
+def student_score_totals(scores: DataFrame, course: DataFrame) -> DataFrame:
+    """Per stu_id: known courses, their credits, and the best, worst, sum and count of all scores."""
+    pairs = scores.groupBy("stu_id", "course_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.max("score").alias("_best"),
         F.min("score").alias("_worst"),
         F.sum(exact(F.col("score"))).alias("_total"),
         F.count("score").alias("_graded"),
     )
-    courses = db.course.select("course_id", "class_hours", F.lit(True).alias("_known"))
-    per_student = (
+    courses = course.select("course_id", "class_hours", F.lit(True).alias("_known"))
+    return (
         pairs.join(courses, "course_id", "left")
         .groupBy("stu_id")
         .agg(
@@ -168,18 +162,30 @@ def score_summary(db: School, requests: DataFrame) -> DataFrame:
             F.sum("_graded").alias("_graded"),
         )
     )
-    ident = _identity(db, "stu_id", "id_card")
+
+
+def score_summary(db: School, requests: DataFrame, require_identity: bool = False) -> DataFrame:
+    """Answer score-summary requests (seq, stu_id, id_card).
+
+    Count and credits use the student's score rows whose course exists and
+    are reported only for a verified id card; best, worst and mean use all
+    the student's non-NULL scores regardless of the card, unless
+    ``require_identity`` withholds them too.
+    """
+    per_student = student_score_totals(rows_for(db.exam_score, requests, "stu_id"), db.course)
+    ident = _identity(db.student, requests, "stu_id")
     req = requests.select("seq", "stu_id", "id_card")
     answered = req.join(ident, ["stu_id", "id_card"], "left").join(per_student, "stu_id", "left")
     verified = F.coalesce(F.col("verified"), F.lit(False))
+    shown = verified if require_identity else F.lit(True)
     return answered.select(
         "seq",
         "stu_id",
         verified.alias("verified"),
         F.when(verified, F.coalesce(F.col("_courses"), F.lit(0))).otherwise(F.lit(0)).cast("int").alias("total_courses"),
-        half_up_int(F.col("_best")).alias("best_score"),
-        half_up_int(F.col("_worst")).alias("worst_score"),
-        mean_half_up(F.col("_total"), F.col("_graded")).alias("average_score"),
+        F.when(shown, half_up_int(F.col("_best"))).alias("best_score"),
+        F.when(shown, half_up_int(F.col("_worst"))).alias("worst_score"),
+        F.when(shown, mean_half_up(F.col("_total"), F.col("_graded"))).alias("average_score"),
         F.when(verified, F.col("_credits")).cast("long").alias("total_credits"),
     )
 
@@ -223,7 +229,7 @@ def class_score(db: School, requests: DataFrame) -> DataFrame:
             F.max("score").alias("_hi"),
         )
     )
-    ident = _identity(db, "stu_id", "id_card")
+    ident = _identity(db.student, requests, "stu_id")
     answered = req.join(matched, "seq", "left").join(ident, ["stu_id", "id_card"], "left")
     return answered.select(
         "seq",
@@ -256,7 +262,7 @@ def class_exam_stats(db: School, requests: DataFrame) -> DataFrame:
     Valid when the employee's id card matches and the section is theirs;
     the statistics cover every existing course the section's rows name.
     """
-    ident = _identity(db, "emp_id", "id_card", "employee", "emp_id")
+    ident = _identity(db.employee, requests, "emp_id")
     req = requests.select("seq", "emp_id", "id_card", "class_id")
     valid = req.join(ident, ["emp_id", "id_card"], "left_semi")
     owned = db.class_section.select(

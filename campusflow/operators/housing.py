@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from campusflow.operators.capacity import add_to_counter, count_prior, mark_deferred
 from campusflow.sources.changes import update_by_key
 from campusflow.sources.schema import SCHOOL_SCHEMAS
-from campusflow.sources.tables import School
+from campusflow.sources.tables import School, rows_for
 
 
 def dorm_occupancy_audit(db: School) -> DataFrame:
@@ -84,10 +84,10 @@ WHERE s.sex IS NOT NULL AND d.sex_limit IS NOT NULL AND s.sex <> d.sex_limit
 """
 
 
-def student_sex(db: School) -> DataFrame:
+def student_sex(student: DataFrame) -> DataFrame:
     """(stu_id, sex) for students whose rows carry exactly one distinct non-NULL sex."""
     return (
-        db.student.filter(F.col("sex").isNotNull())
+        student.filter(F.col("sex").isNotNull())
         .groupBy("stu_id")
         .agg(F.min("sex").alias("sex"), F.max("sex").alias("_hi"))
         .filter(F.col("sex") == F.col("_hi"))
@@ -121,8 +121,10 @@ def available_room_counts(db: School, requests: DataFrame) -> DataFrame:
         F.sum("free_beds").cast("long").alias("free_beds"),
         F.min("dorm_id").alias("first_room"),
     )
-    req = requests.select("seq", "stu_id").join(student_sex(db), "stu_id", "left")
-    answered = req.join(per_sex, "sex", "left")
+    req = requests.select("seq", "stu_id").join(
+        student_sex(rows_for(db.student, requests, "stu_id")), "stu_id", "left"
+    )
+    answered = req.join(F.broadcast(per_sex), "sex", "left")  # one row per sex
     return answered.select(
         "seq",
         "stu_id",
@@ -133,11 +135,11 @@ def available_room_counts(db: School, requests: DataFrame) -> DataFrame:
     )
 
 
-def _student_rooms(db: School) -> tuple[DataFrame, DataFrame]:
+def _student_rooms(student: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(known students with a housed flag, distinct (stu_id, dorm_id) rooms held)."""
-    known = db.student.groupBy("stu_id").agg((F.count("dorm_id") > 0).alias("_housed"))
+    known = student.groupBy("stu_id").agg((F.count("dorm_id") > 0).alias("_housed"))
     held = (
-        db.student.filter(F.col("dorm_id").isNotNull())
+        student.filter(F.col("dorm_id").isNotNull())
         .select(F.col("stu_id").alias("_hs"), F.col("dorm_id").alias("_hd"))
         .distinct()
     )
@@ -146,7 +148,7 @@ def _student_rooms(db: School) -> tuple[DataFrame, DataFrame]:
 
 def with_student_state(db: School, requests: DataFrame) -> DataFrame:
     """Add _housed (NULL for an unknown student) and _here (holds the requested room)."""
-    known, held = _student_rooms(db)
+    known, held = _student_rooms(rows_for(db.student.select("stu_id", "dorm_id"), requests, "stu_id"))
     req = requests.join(known, "stu_id", "left")
     req = req.join(held, (req["stu_id"] == held["_hs"]) & (req["dorm_id"] == held["_hd"]), "left")
     return req.withColumn("_here", F.col("_hs").isNotNull()).drop("_hs", "_hd")
@@ -201,7 +203,7 @@ def admit_students(db: School, admissions: DataFrame, capped: bool = False) -> t
     room is admitted and changes no counter.  Returns (outcomes, new
     student table, new dormitory table).
     """
-    on_file = db.student.select("stu_id").distinct().withColumn("_dup", F.lit(True))
+    on_file = rows_for(db.student.select("stu_id"), admissions, "stu_id").distinct().withColumn("_dup", F.lit(True))
     rooms = db.dormitory.select("dorm_id", "capacity", "residents", F.lit(True).alias("_room"))
     req = admissions.join(on_file, "stu_id", "left").join(rooms, "dorm_id", "left")
     duplicate = F.coalesce(F.col("_dup"), F.lit(False))

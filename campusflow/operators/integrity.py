@@ -177,28 +177,11 @@ CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
 def integrity_summary(db: School) -> DataFrame:
     """Rows failing column rules, sharing a key, or pointing to a missing parent, per table.
 
-    Each table is scanned once with three row flags; the repeated keys and
-    orphan values it is joined to are small aggregates of the same table.
+    Each table is grouped by its key once, and the groups' counts are summed.
     """
     parts = []
     for table in SCHOOL_TABLES:
         flagged = db.table(table).withColumn("_bad", ~row_is_valid(table))
-        key = PRIMARY_KEYS.get(table)
-        if key:
-            present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-            renamed = [f"_pk{i}" for i in range(len(key))]
-            repeated = (
-                flagged.filter(present)
-                .groupBy(*[F.col(k).alias(r) for k, r in zip(key, renamed)])
-                .agg(F.count(F.lit(1)).alias("_c"))
-                .filter(F.col("_c") > 1)
-                .withColumn("_rep", F.lit(True))
-                .drop("_c")
-            )
-            cond = reduce(lambda a, b: a & b, [flagged[k] == repeated[r] for k, r in zip(key, renamed)])
-            flagged = flagged.join(repeated, cond, "left").drop(*renamed)
-        else:
-            flagged = flagged.withColumn("_rep", F.lit(None).cast("boolean"))
         flags = []
         for i, name in enumerate(n for n, spec in FOREIGN_KEYS.items() if spec[0] == table):
             col = FOREIGN_KEYS[name][1]
@@ -206,11 +189,22 @@ def integrity_summary(db: School) -> DataFrame:
             flagged = flagged.join(bad, flagged[col] == bad[f"_m{i}"], "left")
             flags.append(F.coalesce(F.col(f"_o{i}"), F.lit(False)))
         orphan = reduce(lambda a, b: a | b, flags) if flags else F.lit(False)
-        counts = flagged.agg(
-            F.count(F.lit(1)).alias("total_rows"),
-            F.count_if(F.col("_bad")).alias("column_rules"),
-            F.count_if(F.coalesce(F.col("_rep"), F.lit(False))).alias("repeated_keys"),
-            F.count_if(orphan).alias("orphans"),
+        key = PRIMARY_KEYS.get(table, ())
+        per_key = flagged.groupBy(*key).agg(
+            F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("_bad")).alias("_bad"), F.count_if(orphan).alias("_orphans")
+        )
+        # A NULL in the key repeats nothing, nor does a table without a key.
+        repeated = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key], F.lit(bool(key))) & (F.col("_rows") > 1)
+        counts = per_key.agg(
+            *[
+                F.coalesce(F.sum(value), F.lit(0)).alias(name)
+                for name, value in (
+                    ("total_rows", F.col("_rows")),
+                    ("column_rules", F.col("_bad")),
+                    ("repeated_keys", F.when(repeated, F.col("_rows")).otherwise(0)),
+                    ("orphans", F.col("_orphans")),
+                )
+            ]
         )
         checks = [
             F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("violating_rows"))

@@ -8,6 +8,8 @@ helpers evaluate the same running aggregate in two levels instead:
    window holds at most ``bucket_width`` rows;
 2. one aggregate per (key, bucket) gives each bucket's total, and a window
    over those totals gives the offset carried in from earlier buckets.
+   Without keys the totals of all rows would meet in one window, so they are
+   bucketed once more in the same way.
 
 The result equals the single window exactly.  ``global_prefix_sum`` does the
 same for one total order over the whole table, using range partitioning.
@@ -35,6 +37,7 @@ def _running(
     how: str,
     out: str,
     bucket_width: int,
+    levels: int = 1,
 ) -> DataFrame:
     agg = F.sum if how == "sum" else F.max
     staged = df.withColumn("_rb", F.floor(F.col(order_col) / F.lit(bucket_width))).withColumn(
@@ -44,10 +47,20 @@ def _running(
     per_bucket = staged.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], "_rb").agg(
         agg("_rv").alias("_rt")
     )
-    carried = Window.partitionBy(*renamed).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *renamed, F.col("_rb").alias("_ob"), agg("_rt").over(carried).alias("_ro")
-    )
+    if levels > 1:
+        groups = [f"_level{levels}_{i}" for i in range(len(keys))]
+        totals = per_bucket.select(
+            *[F.col(r).alias(g) for r, g in zip(renamed, groups)], F.col("_rb").alias("_bucket"), F.col("_rt").alias("_total")
+        )
+        summed = _running(totals, groups, "_bucket", F.col("_total"), how, "_before", bucket_width, levels - 1)
+        offsets = summed.select(
+            *[F.col(g).alias(r) for r, g in zip(renamed, groups)], F.col("_bucket").alias("_ob"), F.col("_before").alias("_ro")
+        )
+    else:
+        carried = Window.partitionBy(*renamed).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_bucket.select(
+            *renamed, F.col("_rb").alias("_ob"), agg("_rt").over(carried).alias("_ro")
+        )
     inner = (
         Window.partitionBy(*keys, "_rb")
         .orderBy(order_col)
@@ -75,7 +88,7 @@ def prior_count(
     """Add ``out`` = number of rows with the same ``keys``, a smaller
     ``order_col`` and a true ``flag``.  ``order_col`` must be unique."""
     value = F.when(_as_col(flag), F.lit(1)).otherwise(F.lit(0)).cast("long")
-    return _running(df, keys, order_col, value, "sum", out, bucket_width)
+    return _running(df, keys, order_col, value, "sum", out, bucket_width, 1 if keys else 2)
 
 
 def prior_max(
@@ -88,7 +101,7 @@ def prior_max(
 ) -> DataFrame:
     """Add ``out`` = max of ``value`` over rows with the same ``keys`` and a
     smaller ``order_col`` (NULL when there is none).  NULL keys form a group."""
-    return _running(df, keys, order_col, _as_col(value), "max", out, bucket_width)
+    return _running(df, keys, order_col, _as_col(value), "max", out, bucket_width, 1 if keys else 2)
 
 
 def global_prefix_sum(

@@ -21,47 +21,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.functions.numbers import exact, half_up_int, mean_half_up
+from campusflow.functions.numbers import half_up_int, mean_half_up
 from campusflow.functions.pay import pay_scale
-from campusflow.operators.grades import BANDS, course_score_stats
+from campusflow.operators.grades import BANDS, course_score_stats, student_score_totals
 from campusflow.operators.housing import free_rooms, student_sex
 from campusflow.operators.payroll import pay_records, teaching_hours
 from campusflow.plans.common import school
-from campusflow.sources.tables import School, scan_table
+from campusflow.sources.tables import School, rows_for, scan_table
 
 PREFIX = "routine_"
 
 
-def _views(db: School) -> dict[str, DataFrame]:
-    pairs = db.exam_score.groupBy("stu_id", "course_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.max("score").alias("_best"),
-        F.min("score").alias("_worst"),
-        F.sum(exact(F.col("score"))).alias("_total"),
-        F.count("score").alias("_graded"),
-    )
-    courses = db.course.select("course_id", "class_hours", F.lit(True).alias("_known"))
-    student_scores = (
-        pairs.join(courses, "course_id", "left")
-        .groupBy("stu_id")
-        .agg(
-            F.count_if(F.col("_known")).cast("int").alias("total_courses"),
-            F.sum(F.when(F.col("_known"), F.col("class_hours") * F.col("_rows"))).cast("long").alias("total_credits"),
-            half_up_int(F.max("_best")).alias("best_score"),
-            half_up_int(F.min("_worst")).alias("worst_score"),
-            mean_half_up(F.sum("_total"), F.sum("_graded")).alias("average_score"),
-        )
+def _views(db: School, callers: DataFrame | None) -> dict[str, DataFrame]:
+    student, scores = db.student, db.exam_score
+    if callers is not None:
+        student, scores = rows_for(student, callers, "stu_id"), rows_for(scores, callers, "stu_id")
+    student_scores = student_score_totals(scores, db.course).select(
+        "stu_id",
+        F.col("_courses").cast("int").alias("total_courses"),
+        F.col("_credits").cast("long").alias("total_credits"),
+        half_up_int(F.col("_best")).alias("best_score"),
+        half_up_int(F.col("_worst")).alias("worst_score"),
+        mean_half_up(F.col("_total"), F.col("_graded")).alias("average_score"),
     )
     base, rate = pay_scale(F.col("category"), F.col("title"))
     return {
-        "student_cards": db.student.select("stu_id", "id_card").filter(F.col("id_card").isNotNull()).distinct(),
+        "student_cards": student.select("stu_id", "id_card").filter(F.col("id_card").isNotNull()).distinct(),
         "employee_cards": db.employee.select("emp_id", "id_card").filter(F.col("id_card").isNotNull()).distinct(),
-        "known_students": db.student.select("stu_id").distinct(),
+        "known_students": student.select("stu_id").distinct(),
         "student_scores": student_scores,
         "section_links": db.class_section.select("class_id", "course_id")
         .distinct()
         .join(db.course.select("course_id").distinct(), "course_id", "left_semi"),
-        "scores": db.exam_score.select("stu_id", "course_id", "score"),
+        "scores": scores.select("stu_id", "course_id", "score"),
         "pay_scale": db.employee.select("emp_id", base.alias("base"), rate.alias("rate")),
         "teaching_hours": teaching_hours(db),
         "pay_records": pay_records(db),
@@ -71,7 +63,7 @@ def _views(db: School) -> dict[str, DataFrame]:
         "course_stats": course_score_stats(db.exam_score),
         "free_rooms": free_rooms(db),
         "free_room_counts": free_rooms(db).groupBy("sex_limit").agg(F.countDistinct("dorm_id").alias("n_rooms")),
-        "student_sex": student_sex(db),
+        "student_sex": student_sex(student),
     }
 
 
@@ -156,9 +148,13 @@ RETURN SELECT r.stu_id, coalesce(max(f.n_rooms), 0)
 }
 
 
-def register_routines(spark: SparkSession, db: School) -> list[str]:
-    """Register the aggregate views and the routine table functions; returns the routine names."""
-    for name, df in _views(db).items():
+def register_routines(spark: SparkSession, db: School, callers: DataFrame | None = None) -> list[str]:
+    """Register the aggregate views and the routine table functions; returns the routine names.
+
+    With ``callers`` (stu_id), the functions answer only those students, and
+    nobody else's scores are aggregated.
+    """
+    for name, df in _views(db, callers).items():
         df.createOrReplaceTempView(PREFIX + name)
     for sql in ROUTINES_SQL.values():
         spark.sql(sql)
@@ -171,8 +167,9 @@ def sql_routines(spark: SparkSession, location: str) -> DataFrame:
     One row per call: routine, seq and the answer as JSON.  Room lists are counted per call (n_rooms) rather
     than listed, so the answer stays one row per call.
     """
-    register_routines(spark, school(spark, location))
-    scan_table(spark, location, "inquiries").createOrReplaceTempView(PREFIX + "inquiries")
+    inquiries = scan_table(spark, location, "inquiries")
+    register_routines(spark, school(spark, location), inquiries.select(F.col("person_id").alias("stu_id")))
+    inquiries.createOrReplaceTempView(PREFIX + "inquiries")
     i = PREFIX + "inquiries"
     return spark.sql(
         f"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campusflow.sources.schema import ALL_SCHEMAS, SCHOOL_TABLES
 
@@ -67,6 +68,15 @@ class School:
         return replace(self, **changes)
 
 
+def rows_for(table: DataFrame, keys: DataFrame, col: str) -> DataFrame:
+    """Rows of ``table`` whose ``col`` occurs in ``keys``, which names it alike.
+
+    Requests name few of the rows of a large table, so this semi-join comes
+    before anything that shuffles the table.
+    """
+    return table.join(keys.select(col).filter(F.col(col).isNotNull()).distinct(), col, "left_semi")
+
+
 def load_school(spark: SparkSession, location: str) -> School:
     """Scan the seven school tables under ``location``."""
     return School(**{name: scan_table(spark, location, name) for name in SCHOOL_TABLES})

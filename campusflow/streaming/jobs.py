@@ -25,7 +25,7 @@ from campusflow.operators import enrollment, settle
 from campusflow.operators.capacity import add_to_counter
 from campusflow.operators.housing import apply_assignments
 from campusflow.sources.schema import REQUEST_SCHEMAS, SCHOOL_SCHEMAS
-from campusflow.sources.tables import School, load_school
+from campusflow.sources.tables import School, load_school, rows_for
 from campusflow.streaming.batchlog import BatchLog, run_to_end, stream_table
 from campusflow.workspace import cut_lineage, run_folder
 
@@ -59,16 +59,6 @@ def _work(spark: SparkSession, job: str, work: str | None) -> str:
     return work or run_folder(spark, job)
 
 
-def _only(table: DataFrame, keys: DataFrame, col: str, key_col: str | None = None) -> DataFrame:
-    """Rows of ``table`` whose ``col`` is among the ``key_col`` values of ``keys``.
-
-    A micro-batch names few students, rooms and sections, so its key set is
-    small and the semi-join filters the large tables before any shuffle.
-    """
-    wanted = keys.select(F.col(key_col or col).alias(col)).filter(F.col(col).isNotNull()).distinct()
-    return table.join(wanted, col, "left_semi")
-
-
 def request_stream(
     spark: SparkSession,
     location: str,
@@ -112,9 +102,7 @@ def _enroll_step(base: School, batch: DataFrame, log: BatchLog) -> dict[str, Dat
     requests = batch.filter(F.col("action") == "enroll").select("seq", "stu_id", "class_id")
     db = enrollment_version(base, log)
     db = db.with_tables(
-        student=_only(db.student, requests, "stu_id"),
-        exam_score=_only(db.exam_score, requests, "stu_id"),
-        class_section=_only(db.class_section, requests, "class_id"),
+        class_section=rows_for(db.class_section, requests, "class_id"),
     )
     outcomes = cut_lineage(settle.enroll_settled(db, requests)[0])
     accepted = outcomes.filter(F.col("status") == "ENROLLED")
@@ -152,7 +140,7 @@ def housing_version(base: School, log: BatchLog) -> School:
 def _dorm_step(base: School, batch: DataFrame, log: BatchLog) -> dict[str, DataFrame]:
     requests = batch.select("seq", "stu_id", "dorm_id")
     db = housing_version(base, log)
-    db = db.with_tables(student=_only(db.student, requests, "stu_id"), dormitory=_only(db.dormitory, requests, "dorm_id"))
+    db = db.with_tables(dormitory=rows_for(db.dormitory, requests, "dorm_id"))
     outcomes = cut_lineage(settle.assign_dormitory_settled(db, requests)[0])
     accepted = outcomes.filter(F.col("status") == "ASSIGNED")
     return {
@@ -176,7 +164,7 @@ def dorm_assign_stream(
 
 def _admission_step(base: School, batch: DataFrame, log: BatchLog) -> dict[str, DataFrame]:
     db = housing_version(base, log)
-    db = db.with_tables(student=_only(db.student, batch, "stu_id"), dormitory=_only(db.dormitory, batch, "dorm_id"))
+    db = db.with_tables(dormitory=rows_for(db.dormitory, batch, "dorm_id"))
     outcomes = cut_lineage(settle.admit_students_settled(db, batch)[0])
     admitted = batch.join(outcomes.filter(F.col("status") == "ADMITTED").select("seq"), "seq", "left_semi")
     return {
@@ -211,8 +199,8 @@ def _room_totals(base: School, accepted: DataFrame) -> DataFrame:
 
 def _occupancy_step(base: School, batch: DataFrame, log: BatchLog) -> dict[str, DataFrame]:
     earlier = log.read("accepted", ACCEPTED)
-    on_file = _only(base.student.select("stu_id").unionByName(earlier.select("stu_id")), batch, "stu_id")
-    decided = cut_lineage(settle.accepted_admissions(on_file, _only(base.dormitory, batch, "dorm_id"), batch))
+    on_file = rows_for(base.student.select("stu_id").unionByName(earlier.select("stu_id")), batch, "stu_id")
+    decided = cut_lineage(settle.accepted_admissions(on_file, rows_for(base.dormitory, batch, "dorm_id"), batch))
     accepted = decided.filter(F.col("status") == "ADMITTED").select("seq", "stu_id", "dorm_id")
     touched = accepted.select("dorm_id").distinct()
     updated = _room_totals(base, earlier.unionByName(accepted)).join(touched, "dorm_id", "left_semi")
@@ -241,8 +229,8 @@ def occupancy_stream(
 
 def _transfer_step(base: School, batch: DataFrame, log: BatchLog) -> dict[str, DataFrame]:
     requests = batch.filter(F.col("action") == "transfer").select("seq", "stu_id", "class_id")
-    scores = _only(base.exam_score, requests, "stu_id")
-    db = base.with_tables(exam_score=scores, class_section=_only(base.class_section, scores, "course_id"))
+    scores = rows_for(base.exam_score, requests, "stu_id")
+    db = base.with_tables(exam_score=scores, class_section=rows_for(base.class_section, scores, "course_id"))
     outcomes = cut_lineage(enrollment.transfer_counts(db, requests)[0])
     deltas = enrollment.transfer_deltas(outcomes).select(F.col("class_id").alias("key"), F.col("_delta").cast("long"))
     return {"outcomes": outcomes, "headcount_delta": deltas}
@@ -273,9 +261,9 @@ def registration_version(base: School, log: BatchLog) -> School:
 def _registration_step(base: School, batch: DataFrame, log: BatchLog) -> dict[str, DataFrame]:
     db = registration_version(base, log)
     db = db.with_tables(
-        class_section=_only(db.class_section, batch, "class_id"),
-        employee=_only(db.employee, batch, "emp_id", "teacher_id"),
-        course=_only(db.course, batch, "course_id"),
+        class_section=rows_for(db.class_section, batch, "class_id"),
+        employee=rows_for(db.employee, batch.select(F.col("teacher_id").alias("emp_id")), "emp_id"),
+        course=rows_for(db.course, batch, "course_id"),
     )
     outcomes = cut_lineage(settle.register_class_settled(db, batch)[0])
     return {"outcomes": outcomes, "class_section_added": enrollment.registration_rows(batch, outcomes)}
@@ -342,7 +330,7 @@ DAY_COUNTS = _schema(("class_id", StringType()), ("day", DateType()), ("n", Long
 def _demand_step(base: School, batch: DataFrame, log: BatchLog) -> dict[str, DataFrame]:
     asked = batch.filter(F.col("action") == "enroll").select("class_id", utc_day(F.col("requested_at")).alias("day"), "stu_id")
     counts = asked.groupBy("class_id", "day").agg(F.count(F.lit(1)).alias("n"))
-    seen = _only(log.read("students", TRIPLES), asked, "day")
+    seen = rows_for(log.read("students", TRIPLES), asked, "day")
     fresh = asked.filter(F.col("stu_id").isNotNull()).distinct()
     cond = fresh["class_id"].eqNullSafe(seen["class_id"]) & (fresh["day"] == seen["day"]) & (fresh["stu_id"] == seen["stu_id"])
     return {"requests": counts, "students": fresh.join(seen, cond, "left_anti")}

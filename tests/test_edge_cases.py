@@ -7,12 +7,15 @@ import tempfile
 from pyspark.sql import functions as F
 
 from campusflow.functions.numbers import exact, mean_half_up
+from campusflow.operators.enrollment import enroll, register_class
+from campusflow.operators.grades import score_summary
 from campusflow.operators.integrity import restrict_key_update
 from campusflow.plans import payroll, routines
 from campusflow.sources.schema import REQUEST_SCHEMAS
 from campusflow.sources.tables import load_school
 from campusflow.streaming.batchlog import stream_table
 from tests.conftest import data_dir
+from tests.seed import frame, seed_school
 
 
 def test_mean_of_partial_sums_is_rounded_once(spark):
@@ -53,3 +56,24 @@ def test_every_portal_call_is_answered_once(spark):
     calls = spark.read.parquet(f"{location}/inquiries.parquet").count()
     answers = routines.sql_routines(spark, location)
     assert answers.count() == answers.select("seq").distinct().count() == calls
+
+
+def test_identity_can_be_required_for_all_scores(spark):
+    calls = spark.createDataFrame(
+        [(1, "S160001", "110101199801011111"), (2, "S160001", "another card")], "seq long, stu_id string, id_card string"
+    )
+    open_to_all = {r["seq"]: r["best_score"] for r in score_summary(seed_school(spark), calls).collect()}
+    withheld = {r["seq"]: r["best_score"] for r in score_summary(seed_school(spark), calls, require_identity=True).collect()}
+    assert open_to_all == {1: 90, 2: 90}
+    assert withheld == {1: 90, 2: None}
+
+
+def test_new_sections_can_be_held_to_the_limit(spark):
+    db = seed_school(spark)
+    wanted = frame(spark, "section_requests", []).schema
+    values = {"seq": 1, "class_id": "NEW", "teacher_id": "T0001", "course_id": "C0003", "semester": "2016-01"}
+    request = spark.createDataFrame([tuple(values.get(c) for c in wanted.fieldNames())], wanted)
+    enrolling = spark.createDataFrame([(1, "S160004", "NEW")], "seq long, stu_id string, class_id string")
+    for initial, status in ((None, "ENROLLED"), (0, "FULL")):
+        sections = register_class(db, request, initial_headcount=initial)[1]
+        assert enroll(db.with_tables(class_section=sections), enrolling, limit=0)[0].first()["status"] == status

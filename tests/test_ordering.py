@@ -38,6 +38,14 @@ def test_prior_count_and_max(spark, rows, width):
     assert got == _brute(rows)
 
 
+@pytest.mark.parametrize("width", [2, 5])
+def test_running_max_over_all_rows(spark, width):
+    values = random.Random(3).choices([None, *range(50)], k=60)
+    df = spark.createDataFrame(list(enumerate(values)), "seq long, v int")
+    got = {r["seq"]: r["m"] for r in prior_max(df, [], F.col("v"), "m", bucket_width=width).collect()}
+    assert got == {i: max((v for v in values[:i] if v is not None), default=None) for i in range(60)}
+
+
 def test_global_prefix_sum_over_ranges(spark):
     rnd = random.Random(7)
     rows = [(i, rnd.choice(["x", "y"]), rnd.randint(0, 5)) for i in range(500)]

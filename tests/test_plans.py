@@ -49,6 +49,42 @@ def test_requests_filtered_at_scan(spark):
     assert "EqualTo(routine,payroll)" in plan
 
 
+def _scores_narrowed_first(plan: str) -> bool:
+    """True if every scan of the scores meets a semi-join before a shuffle.
+
+    Reads the tree upwards from each scan: a line's parent is the nearest
+    earlier line that is indented less.
+    """
+    lines = plan.splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "exam_score.parquet" in line]
+    for at in scans:
+        while "LeftSemi" not in lines[at]:
+            if " hashpartitioning(" in lines[at] or "Exchange hash" in lines[at] or at == 0:
+                return False
+            at = max((i for i in range(at) if depth[i] < depth[at]), default=0)
+    return bool(scans)
+
+
+@pytest.mark.parametrize("name", ["enrolment_state", "transfer_counts", "transfer_enrollment", "score_summary"])
+def test_scores_are_narrowed_to_the_requests_first(spark, name):
+    from campusflow.operators import enrollment, grades
+    from campusflow.sources.tables import load_school, scan_table
+
+    loc = data_dir("sf0.01")
+    db, requests = load_school(spark, loc), scan_table(spark, loc, "class_requests")
+    if name == "score_summary":
+        answer = grades.score_summary(db, scan_table(spark, loc, "inquiries").withColumnRenamed("person_id", "stu_id"))
+    else:
+        answer = getattr(enrollment, name)(db, requests)
+    assert _scores_narrowed_first(_plan(answer if name in ("score_summary", "enrolment_state") else answer[0]))
+
+
+def test_nothing_is_shuffled_by_sex(spark):
+    plan = _plan(transitions.available_room_counts(spark, data_dir("sf0.01")))
+    assert "hashpartitioning(sex#" not in plan
+
+
 def _window_partitions(plan: str) -> list[str]:
     import re
 
