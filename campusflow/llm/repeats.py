@@ -3,19 +3,20 @@
 Every window of ``WINDOW`` bytes belongs to an anchor: the place in its first half whose
 next eight bytes have the smallest hash.  Equal windows have equal anchors, so only
 windows whose anchors are followed by the same bytes need comparing.  Neighbouring
-windows mostly share an anchor and are compared as one stretch; single windows are
-looked at only where stretches with one anchor differ, that is around the ends of a
-repeated passage.  Strings are compared by 64-bit hashes.
+windows mostly share an anchor and are compared as one stretch.  Where stretches with one
+anchor differ, that is around the ends of a repeated passage, they are cut into short
+pieces and compared again; single windows are looked at only where pieces differ that
+have most of their bytes in common.  Strings are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.common import stored, table
@@ -23,84 +24,139 @@ from campusflow.llm.common import stored, table
 WINDOW = 400
 
 _HALF = WINDOW // 2
-_BLOCK = 1 << 20
+_PIECE = 16
+_BLOCK = 1 << 17
 _PLACE = np.uint64((1 << 28) - 1)
-_STRETCHES = "row long, begin int, last int, anchor long, stretch long"
+_BASE = 0x9E3779B97F4A7C15
+_LETTERS = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
+
+
+def _powers(base: int) -> np.ndarray:
+    steps = np.full(_BLOCK + 2 * WINDOW, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+_UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 2**64))
+
+# A run of windows from ``begin`` to ``last``: windows can only be equal where ``outer`` is,
+# and all of them are where ``inner`` is.
+_STRETCHES = "row long, begin int, last int, anchor int, outer long, inner long"
+_EXCERPTS = "row long, begin int, last int, anchor int, bytes binary"
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """A hash of two hashes, order included."""
-    x = a * np.uint64(0x9E3779B97F4A7C15) + b
+    x = a * np.uint64(_BASE) + b
     x ^= x >> np.uint64(29)
     x *= np.uint64(0xBF58476D1CE4E5B9)
     return x ^ (x >> np.uint64(32))
 
 
-def _widen(values: np.ndarray, width: int, wanted: int, join) -> np.ndarray:
-    """Values over windows of ``wanted`` places, from those over ``width``, by joining overlapping halves."""
-    while 2 * width <= wanted:
-        values, width = join(values[:-width], values[width:]), 2 * width
-    return join(values[: len(values) - (wanted - width)], values[wanted - width :]) if width < wanted else values
+def string_hashes(data: np.ndarray) -> Callable[[int], np.ndarray]:
+    """A function that gives the hashes of all strings of one length in a block of bytes."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_LETTERS[data] * _UP[: len(data)], out=total[1:])
+    return lambda length: (total[length:] - total[:-length]) * _DOWN[: len(total) - length]
 
 
-def window_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all strings of 8, ``WINDOW / 2`` and ``WINDOW`` bytes in ``data``."""
-    eight = _widen(_mix(np.frombuffer(data, np.uint8).astype(np.uint64), np.uint64(1)), 1, 8, _mix)
-    return eight, _widen(eight, 8, _HALF, _mix), _widen(eight, 8, WINDOW, _mix)
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` values in a row."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = np.minimum(values[:-step], values[step:]), reach + step
+    return values
 
 
-def stretches(data: bytes) -> Iterator[tuple[np.ndarray, ...]]:
-    """``begin, last, anchor, stretch`` arrays: runs of windows with one anchor.
+def _whole(full: np.ndarray, begin: np.ndarray, last: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """A hash of all windows from ``begin`` to ``last`` and of their place around the anchor."""
+    return _mix(_mix(full[begin], full[last]), ((last - begin) << 20 | (anchor - begin)).astype(np.uint64))
 
-    ``anchor`` is the hash of the bytes after the anchor, ``stretch`` that of all the
-    windows' bytes.  Long texts are taken in overlapping blocks.
+
+def stretches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
+    """``text, begin, last, anchor, outer, inner`` arrays: runs of windows with one anchor.
+
+    ``text`` is a place in the list; the next three are places in that text.
     """
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    lengths = np.array([len(t) for t in texts])
+    ends = np.cumsum(lengths)
     for at in range(0, len(data) - WINDOW + 1, _BLOCK):
-        eight, half, full = window_hashes(data[at : at + _BLOCK + WINDOW - 1])
+        block = data[at : at + _BLOCK + WINDOW - 1]
+        hashes = string_hashes(block)
+        eight, half, full = hashes(8), hashes(_HALF), hashes(WINDOW)
         placed = (eight & ~_PLACE) | np.arange(len(eight), dtype=np.uint64)
-        anchors = (_widen(placed, 1, _HALF, np.minimum)[: len(full)] & _PLACE).astype(np.int64)
-        begin = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
-        last = np.append(begin[1:], len(anchors)) - 1
-        shape = ((last - begin) << 20 | (anchors[begin] - begin)).astype(np.uint64)
-        whole = _mix(_mix(full[begin], full[last]), shape)
-        yield begin + at, last + at, half[anchors[begin]].view(np.int64), whole.view(np.int64)
+        anchors = (_smallest(placed, _HALF)[: len(full)] & _PLACE).astype(np.int64)
+        owner = np.repeat(np.arange(len(texts)), np.diff(np.clip(ends, at, at + len(block)), prepend=at))
+        inside = owner[: len(full)] == owner[WINDOW - 1 :]
+        begin = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (inside[1:] != inside[:-1])]))
+        last = np.append(begin[1:], len(full)) - 1
+        begin, last = begin[inside[begin]], last[inside[begin]]
+        anchor, text = anchors[begin], owner[begin]
+        shift = at - (ends - lengths)[text]
+        yield text, begin + shift, last + shift, anchor + shift, half[anchor], _whole(full, begin, last, anchor)
+
+
+def _columns(*columns: np.ndarray) -> pa.RecordBatch:
+    kinds = (np.int64, np.int32, np.int32, np.int32, np.int64, np.int64)
+    names = [c.split()[0] for c in _STRETCHES.split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(k)) for c, k in zip(columns, kinds, strict=True)], names)
 
 
 def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [c.split()[0] for c in _STRETCHES.split(", ")]
-    for batch in batches:
-        for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            for begin, last, anchor, stretch in stretches((text.as_py() or "").encode()):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(begin), row)), pa.array(begin.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(anchor), pa.array(stretch)],
-                    names,
-                )
+    """The stretches of all texts (``row, text``), many short texts at a time."""
 
+    def found() -> Iterator[pa.RecordBatch]:
+        for text, *rest in stretches(texts):
+            yield _columns(np.array(rows)[text], *rest)
 
-def _list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash of every window of the stretches listed for each text."""
+    rows, texts, size = [], [], 0
     for batch in batches:
-        for text, wanted in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-            data = text.as_py().encode()
-            for own in wanted:
-                full = window_hashes(data[own["begin"] : own["last"] + WINDOW])[2]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(full.view(np.int64)), pa.array(np.full(len(full), own["stretch"])), pa.array(np.arange(len(full), dtype=np.int32))],
-                    ["hash", "stretch", "place"],
-                )
+        for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            rows.append(row)
+            texts.append((text.as_py() or "").encode())
+            size += len(texts[-1])
+            if size >= _BLOCK:
+                yield from found()
+                rows, texts, size = [], [], 0
+    yield from found()
 
 
-def _together(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in fewer, larger batches."""
-    held, count = [], 0
+def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the stretches listed for each text."""
     for batch in batches:
-        held.append(batch)
-        count += batch.num_rows
-        if count >= rows:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-            held, count = [], 0
-    if held:
-        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+        for row, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
+            data = text.as_py().encode()
+            found = [{"row": row, **w, "bytes": data[w["begin"] : w["last"] + WINDOW]} for w in wanted]
+            types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
+            names = [c.split()[0] for c in _EXCERPTS.split(", ")]
+            yield pa.RecordBatch.from_pylist(found, pa.schema(list(zip(names, types, strict=True))))
+
+
+def _cut(size: int) -> Callable:
+    """Cut excerpts into pieces of up to ``size`` windows, at fixed distances from the anchor."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, _BLOCK // (2 * WINDOW)):
+                batch = whole.slice(at, _BLOCK // (2 * WINDOW))
+                row, begin, last, anchor = (batch.column(i).to_numpy().astype(np.int64) for i in range(4))
+                texts = batch.column(4).to_pylist()
+                hashes = string_hashes(np.frombuffer(b"".join(texts), np.uint8))
+                shift = np.cumsum([0, *map(len, texts)])[:-1] - begin
+                count = last - begin + 1
+                owner = np.repeat(np.arange(len(texts)), count)
+                start = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + begin[owner]
+                step = (anchor[owner] - start) // size
+                first = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (step[1:] != step[:-1])]))
+                final, own, step = np.append(first[1:], len(owner)) - 1, owner[first], step[first]
+                # What all windows of an uncut piece have in common.
+                core = hashes(WINDOW - size + 1)[anchor[own] - step * size + shift[own]]
+                inner = _whole(hashes(WINDOW), start[first] + shift[own], start[final] + shift[own], anchor[own] + shift[own])
+                yield _columns(row[own], start[first], start[final], anchor[own], _mix(core, step.astype(np.uint64)), inner)
+
+    return cut
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,6 +177,17 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
 
+def _compare(found: DataFrame, again: Column) -> tuple[DataFrame, DataFrame]:
+    """Stretches that occur ``again`` as they are, and one of each kind that may share single windows with another."""
+    groups = found.groupBy("outer").agg(again.alias("again"), (F.min("inner") != F.max("inner")).alias("mixed"))
+    shared = stored(found.join(groups.filter("again").drop("again"), "outer"), "shared-stretches")
+    one = F.min(F.struct("row", "begin", "last", "anchor")).alias("one")
+    kinds = stored(shared.filter("mixed").groupBy("outer", "inner").agg(again.alias("again"), one), "stretch-kinds")
+    alike = shared.filter("mixed").join(kinds.filter("again"), ["outer", "inner"], "left_semi")
+    spans = shared.filter("not mixed").select("row", "begin", "last").unionByName(alike.select("row", "begin", "last"))
+    return spans, kinds.select("one.*")
+
+
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for every row.
 
@@ -132,30 +199,24 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(
         F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")
     )
-    found = stored(
-        texts.select("row", "text").mapInArrow(lambda b: _together(_find_stretches(b)), _STRETCHES), "stretches"
-    )
-    # One row per different stretch, with one place where it occurs.
-    kinds = stored(
-        found.groupBy("anchor", "stretch").agg(F.count("*").alias("copies"), F.min("row").alias("row")), "stretch-kinds"
-    )
-    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor")
-    unclear = kinds.join(shared, "anchor", "left_semi").select("row", "anchor", "stretch", "copies")
-    places = unclear.join(found, ["row", "anchor", "stretch"]).groupBy("row", "stretch").agg(F.min("begin").alias("begin"), F.min("last").alias("last"))
-    wanted = places.groupBy("row").agg(F.collect_list(F.struct("begin", "last", "stretch")).alias("wanted"))
-    windows = stored(
-        texts.select("row", "text").join(wanted, "row").select("text", "wanted")
-        .mapInArrow(lambda b: _together(_list_windows(b)), "hash long, stretch long, place int"),
-        "stretch-windows",
+    found = stored(texts.select("row", "text").mapInArrow(_find_stretches, _STRETCHES), "stretches")
+    spans, unclear = _compare(found, F.count("*") > 1)
+    wanted = unclear.groupBy("row").agg(F.collect_list(F.struct("begin", "last", "anchor")).alias("wanted"))
+    excerpts = stored(texts.select("row", "text").join(wanted, "row").mapInArrow(_excerpts, _EXCERPTS), "stretch-excerpts")
+    # Repeated rows give the same excerpts twice, so from here on only different places count.
+    place = F.struct("row", "begin")
+    elsewhere = F.min(place) != F.max(place)
+    pieces, unclear = _compare(excerpts.mapInArrow(_cut(_PIECE), _STRETCHES), elsewhere)
+    parts = unclear.groupBy("row", "anchor").agg(F.collect_list(F.struct("begin", "last")).alias("parts"))
+    shorter = excerpts.withColumnRenamed("begin", "from").drop("last").join(parts, ["row", "anchor"]).select(
+        "row", "anchor", F.explode(F.expr(
+            "transform(filter(parts, p -> p.begin >= from and p.last + {0} <= from + length(bytes)),"
+            " p -> struct(p.begin, p.last, substring(bytes, p.begin - from + 1, p.last - p.begin + {0}) as bytes))".format(WINDOW)
+        )).alias("part"),
     )
-    repeated = windows.groupBy("hash").agg(F.min("stretch").alias("a"), F.max("stretch").alias("b")).filter("a != b")
-    single = windows.join(repeated.select("hash"), "hash", "left_semi").groupBy("stretch").agg(F.collect_set("place").alias("places"))
-    whole = found.join(kinds.filter("copies > 1").select("anchor", "stretch"), ["anchor", "stretch"], "left_semi")
-    lone = found.join(kinds.filter("copies = 1").select("anchor", "stretch"), ["anchor", "stretch"], "left_semi")
-    parts = lone.join(single, "stretch").select("row", "begin", F.explode("places").alias("place"))
-    parts = parts.select("row", (F.col("begin") + F.col("place")).alias("begin"), (F.col("begin") + F.col("place")).alias("last"))
-    spans = whole.select("row", "begin", "last").unionByName(parts)
-    by_row = spans.distinct().groupBy("row").agg(F.collect_list(F.struct("begin", "last")).alias("spans"))
+    windows = shorter.select("row", "part.begin", "part.last", "anchor", "part.bytes").mapInArrow(_cut(1), _STRETCHES)
+    single, _ = _compare(windows, elsewhere)
+    by_row = spans.unionByName(pieces).unionByName(single).groupBy("row").agg(F.collect_set(F.struct("begin", "last")).alias("spans"))
     return texts.join(by_row, "row", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
     )
