@@ -180,7 +180,9 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare(found: DataFrame, again: Column) -> tuple[DataFrame, DataFrame]:
     """Stretches that occur ``again`` as they are, and one of each kind that may share single windows with another."""
     groups = found.groupBy("outer").agg(again.alias("again"), (F.min("inner") != F.max("inner")).alias("mixed"))
-    shared = stored(found.join(groups.filter("again").drop("again"), "outer"), "shared-stretches")
+    # Written first, so that the join can split a group that holds much of the data.
+    groups = stored(groups.filter("again").drop("again"), "stretch-groups")
+    shared = stored(found.join(groups, "outer"), "shared-stretches")
     one = F.min(F.struct("row", "begin", "last", "anchor")).alias("one")
     kinds = stored(shared.filter("mixed").groupBy("outer", "inner").agg(again.alias("again"), one), "stretch-kinds")
     alike = shared.filter("mixed").join(kinds.filter("again"), ["outer", "inner"], "left_semi")
