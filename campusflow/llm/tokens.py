@@ -79,7 +79,7 @@ class TextEncoder:
         if not text:
             return b""
         first, *words = text.replace("\n", " \n").split(" ")
-        if len(text.split()) != len(words) + 1:
+        if " ".join(text.split()) != text.replace("\n", " "):
             # Other white space than single spaces and line feeds between words.
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         return self.first[first] + b"".join(map(self.rest.__getitem__, words))
