@@ -23,14 +23,14 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, location: st
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group.
 
-    Rows that repeat an id count as one document.  Rows without an id are in no group;
-    only those with the same text are merged.
+    Rows are told apart by id and text together, so different texts under one id are
+    different documents.  Rows without an id take part and come after all others.
     """
-    groups = simhash.near_duplicates(docs)
-    repeated = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    kept = docs.join(repeated, "doc_id", "left_anti").withColumn("_unnamed", unnamed)
-    return kept.dropDuplicates(["doc_id", "_unnamed"]).select(docs.columns)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("print"))
+    rows = docs.withColumn("_row", row)
+    groups = simhash.near_duplicates(rows.select("_row", "text"), id_col="_row")
+    repeated = groups.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(repeated, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
