@@ -34,9 +34,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, location: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    leaks = decontaminate.find_leaks(docs, table(spark, location, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no passage of the benchmark.
+
+    Every row is searched under a key made of its id and text, whether it has an id or not.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    leaks = decontaminate.find_leaks(rows, table(spark, location, "benchmark"), id_col="_row")
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
