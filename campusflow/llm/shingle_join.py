@@ -21,7 +21,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.common import stored, table
@@ -38,6 +38,8 @@ _SIZES_PER_DIFFERENCE = 19
 _SMALLEST = 9  # with fewer shingles, only equal sets are linked
 _BAND = 1.3
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+_PARITY_WORDS = 4
+_FILTER_BITS = 1 << 23
 _LINK = "a long, b long, key long"
 
 
@@ -89,16 +91,24 @@ def segment_keys(found: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def whole_parity(found: np.ndarray) -> np.ndarray:
+    """A sketch of fixed size of the whole set, to tell strangers apart without their shingles."""
+    odd = np.bincount((found >> np.uint64(8)).astype(np.uint8), minlength=64 * _PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, digests, keys = [], [], []
+        sizes, digests, parities, keys = [], [], [], []
         for text in batch.column("text"):
             found = shingles(text.as_py() or b"")
             sizes.append(len(found))
             digests.append(hashlib.md5(found.tobytes()).digest())
+            parities.append(whole_parity(found))
             keys.append(segment_keys(found).view(np.int64))
-        columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "keys"])
+        lists = [pa.array(c, pa.list_(pa.int64())) for c in (parities, keys)]
+        columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), *lists]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "parity", "keys"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +120,10 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by key and node: every node with the first node of its key."""
+    """From rows sorted by key and node: every node with the first node of its key.
+
+    ``crowded`` is false where no third node has the key (it may be true for others).
+    """
     key = pivot = None
     for batch in batches:
         keys, nodes = (batch.column(c).to_numpy() for c in ("key", "node"))
@@ -121,9 +134,12 @@ def _pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(new)
         which = np.cumsum(new)
         pivots = np.concatenate([[nodes[0] if pivot is None else pivot], nodes[starts]])[which]
+        crowded = np.concatenate([[True], np.diff(starts, append=len(keys)) > 2])
+        crowded[-1] = True  # it may go on in the next batch
         key, pivot = keys[-1], pivots[-1]
         other = pivots != nodes
-        yield pa.RecordBatch.from_arrays([pa.array(pivots[other]), pa.array(nodes[other])], ["pivot", "node"])
+        columns = [pa.array(c[other]) for c in (pivots, nodes, crowded[which])]
+        yield pa.RecordBatch.from_arrays(columns, ["pivot", "node", "crowded"])
 
 
 def _apart(base: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -216,28 +232,55 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield done()
 
 
+def _can_be_linked() -> Column:
+    """Whether the sizes and sketches of two sets (``p_`` and ``n_`` columns) allow a link."""
+    apart = reduce(Column.__add__, [F.bit_count(F.get("p_parity", i).bitwiseXOR(F.get("n_parity", i))) for i in range(_PARITY_WORDS)])
+    least = F.greatest(apart, F.abs(F.col("p_size") - F.col("n_size")))
+    return least * _SIZES_PER_DIFFERENCE <= F.col("p_size") + F.col("n_size")
+
+
+def _pairs(keys: DataFrame, classes: DataFrame) -> DataFrame:
+    """``pivot, node, size``: whom to compare with whom.  Pairs that stand alone are dropped if they can't be linked."""
+    dealt = keys.repartition("key").sortWithinPartitions("key", "node")
+    pairs = dealt.mapInArrow(_pivots, "pivot long, node long, crowded boolean").groupBy("pivot", "node").agg(F.max("crowded").alias("crowded"))
+    for name in ("pivot", "node"):
+        known = classes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"{name[0]}_size"), F.col("parity").alias(f"{name[0]}_parity"))
+        pairs = pairs.join(known, name)
+    return pairs.filter(F.col("crowded") | _can_be_linked()).select("pivot", "node", F.col("n_size").alias("size"))
+
+
+def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Texts whose id may be in ``wanted``: all that are, and few others unless most are wanted.
+
+    The filter has a fixed number of bits, in words of 64, so it can be broadcast at any size.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_BITS))
+    word, flag = F.floor(bit / 64).alias("_word"), F.element_at(F.array(*[F.lit(1 << i if i < 63 else -(1 << 63)) for i in range(64)]), (bit % 64 + 1).cast("int"))
+    bits = F.broadcast(wanted.groupBy(word).agg(F.bit_or(flag).alias("_bits")))
+    return texts.withColumn("_word", word).join(bits, "_word").filter(F.col("_bits").bitwiseAND(flag) != 0).drop("_word", "_bits")
+
+
 def _links(texts: DataFrame, classes: DataFrame, keys: DataFrame, group_shingles: int) -> DataFrame:
     """``a, b``: links that connect the classes as all links between them would."""
     links = []
     while True:
-        dealt = keys.repartition("key").sortWithinPartitions("key", "node")
-        pairs = stored(dealt.mapInArrow(_pivots, "pivot long, node long").distinct(), "shingle-pairs")
+        pairs = stored(_pairs(keys, classes), "shingle-pairs")
         if pairs.isEmpty():
             break
-        sizes = classes.select("node", "n_shingles")
-        groups = pairs.join(sizes, "node").groupBy("pivot").agg(F.sum(F.col("n_shingles") + _MEMBER).alias("total"))
+        groups = pairs.groupBy("pivot").agg(F.sum(F.col("size") + _MEMBER).alias("total"))
         groups = groups.select("pivot", F.ceil(F.col("total") / group_shingles).alias("parts"))
-        rows = pairs.join(groups, "pivot").withColumn("part", F.pmod(F.xxhash64("node"), "parts")).unionByName(
+        rows = pairs.drop("size").join(groups, "pivot").withColumn("part", F.pmod(F.xxhash64("node"), "parts")).unionByName(
             groups.select("pivot", F.col("pivot").alias("node"), "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
         )
-        wanted = classes.join(rows.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "digest")
-        sets = texts.join(wanted, "doc_id").select("node", "digest", "text").mapInArrow(_sets, "node long, shingles binary")
+        named = pairs.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
+        wanted = stored(classes.join(named, "node", "left_semi").select("node", "doc_id", "digest"), "compared")
+        sets = _likely(texts, wanted).join(wanted, "doc_id").select("node", "digest", "text").mapInArrow(_sets, "node long, shingles binary")
         rows = rows.join(sets, "node").withColumn("other", F.col("pivot") != F.col("node"))
         rows = rows.repartition("pivot", "part").sortWithinPartitions("pivot", "part", "other")
         found = stored(rows.select("pivot", "part", "parts", "node", "shingles").mapInArrow(_compare, _LINK), "shingle-links")
         links.append(found.filter("key is null").select("a", "b"))
         keys = found.filter("key is not null").select("key", F.col("a").alias("node"))
-    return reduce(DataFrame.unionByName, links) if links else pairs.toDF("a", "b")
+    return reduce(DataFrame.unionByName, links) if links else pairs.select(F.col("pivot").alias("a"), F.col("node").alias("b"))
 
 
 def linked_documents(
@@ -254,8 +297,8 @@ def linked_documents(
     texts = docs.filter(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text")
     )
-    sketches = stored(texts.mapInArrow(_sketches, "doc_id long, n_shingles long, digest binary, keys array<long>"), "sketches")
-    classes = sketches.filter("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
+    sketches = stored(texts.mapInArrow(_sketches, "doc_id long, n_shingles long, digest binary, parity array<long>, keys array<long>"), "sketches")
+    classes = sketches.filter("n_shingles > 0").groupBy("digest", "n_shingles", "parity").agg(F.min("doc_id").alias("doc_id"))
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "shingle-classes")
     keys = sketches.join(classes, ["digest", "n_shingles", "doc_id"]).select("node", F.explode("keys").alias("key"))
     roots = connected_components(_links(texts, classes, keys, group_shingles))
