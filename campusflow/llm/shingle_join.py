@@ -3,8 +3,9 @@
 A document's shingles are dealt to segments by their hash, and each flips one bit of its
 segment.  Two sketches differ in at most as many bits as the sets differ in shingles, so
 when a pair may differ in t shingles and there are more than t segments, at least one
-segment is equal in both.  Documents are indexed by their segments within bands of
-similar size, and documents that share one are compared exactly.
+segment is equal in both.  Segments are very wide and nearly empty, so each is kept as the
+exclusive or of a random number for each of its bits.  Documents are indexed by their
+segments within bands of similar size, and documents that share one are compared exactly.
 
 A large group of copies that differ a little would give a pair of every two.  Instead,
 each member is compared with one, the pivot, and members are compared with each other
@@ -82,9 +83,9 @@ def segment_keys(found: np.ndarray) -> np.ndarray:
         segment = ((found >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(segment, prepend=np.uint64(count)))
         parity = np.zeros(count, np.uint64)
-        parity[segment[starts]] = np.bitwise_xor.reduceat(np.uint64(1) << (found & np.uint64(63)), starts)
+        parity[segment[starts]] = np.bitwise_xor.reduceat(_mixed(found), starts)
         numbers = np.arange(count, dtype=np.uint64) + np.uint64(band << 32)
-        telling = np.bitwise_count(parity) > 2
+        telling = np.bincount(segment.view(np.int64), minlength=count) > 2
         if count - telling.sum() > spare:
             telling[:] = True
         keys.append(_mixed(_mixed(numbers + _MIX[2]) + parity)[telling])
