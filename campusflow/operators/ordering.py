@@ -91,6 +91,18 @@ def prior_count(
     return _running(df, keys, order_col, value, "sum", out, bucket_width, 1 if keys else 2)
 
 
+def prior_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str | Column,
+    out: str,
+    order_col: str = "seq",
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over rows with the same ``keys`` and a smaller ``order_col`` (0 when there is none)."""
+    return _running(df, keys, order_col, _as_col(value).cast("long"), "sum", out, bucket_width, 1 if keys else 2)
+
+
 def prior_max(
     df: DataFrame,
     keys: Sequence[str],

@@ -281,3 +281,54 @@ def transfer_enrollment(sections, scores, requests):
     new_scores = [e for e in scores if (e["stu_id"], e["course_id"]) not in dropped]
     new_scores += [{"course_id": new, "stu_id": s, "score": None} for s, _, new in moves]
     return out, new_scores, _apply_deltas(sections, deltas)
+
+
+def enroll_and_transfer(sections, students, enrollment, requests):
+    """Outcomes, final (class_id, stu_id) rows and final headcounts, one request at a time."""
+    course, heads = _sections(sections)
+    heads = dict(heads)
+    known = {s["stu_id"] for s in students}
+    pairs = [[p["class_id"], p["stu_id"]] for p in enrollment]
+    sits = defaultdict(set)
+    rows_of = defaultdict(list)
+    for p in pairs:
+        sits[p[1]].add(p[0])
+        rows_of[p[1]].append(p)
+    moved = defaultdict(int)
+    out = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        s, k, old = r["stu_id"], r["class_id"], r["from_class_id"]
+        c = course.get(k)
+        in_course = {x for x in sits[s] if course.get(x) == c} if s is not None else set()
+        if r["action"] == "enroll":
+            if c is None:
+                st = "UNKNOWN_CLASS"
+            elif heads[k] is not None and heads[k] + moved[k] >= LIMIT:
+                st = "FULL"
+            elif in_course:
+                st = "ALREADY_ENROLLED"
+            elif s not in known or s is None:
+                st = "UNKNOWN_STUDENT"
+            else:
+                st = "ENROLLED"
+                pairs.append([k, s])
+                rows_of[s].append(pairs[-1])
+                sits[s].add(k)
+                moved[k] += 1
+        elif c is None or course.get(old) is None:
+            st = "UNKNOWN_CLASS"
+        elif s is None or old not in sits[s]:
+            st = "NOT_ENROLLED"
+        elif in_course - {old}:
+            st = "ALREADY_ENROLLED"
+        else:
+            st = "TRANSFERRED"
+            for p in rows_of[s]:
+                if p[0] == old:
+                    p[0] = k
+            sits[s].discard(old)
+            sits[s].add(k)
+            moved[old] -= 1
+            moved[k] += 1
+        out[r["seq"]] = st
+    return out, [tuple(p) for p in pairs], _apply_deltas(sections, moved)
