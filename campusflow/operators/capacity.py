@@ -72,9 +72,3 @@ def raise_on_rejection(outcomes: DataFrame, accepted: Sequence[str], key: str =
     message = F.concat(F.lit("request "), F.col(key).cast("string"), F.lit(" rejected: "), F.col("status"))
     # The check is folded into status itself, so it cannot be pruned away.
     return outcomes.withColumn("status", F.when(ok, F.col("status")).otherwise(F.raise_error(message).cast("string")))
-
-
-def changed_counter_rows(table: DataFrame, deltas: DataFrame, key: str, counter: str) -> DataFrame:
-    """Only the rows of ``table`` whose key has a delta, with the counter moved."""
-    touched = deltas.select(key).distinct()
-    return add_to_counter(table.join(touched, key, "left_semi"), deltas, key, counter)

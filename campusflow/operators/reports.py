@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.numbers import calendar_age
 from campusflow.functions.pay import TEACHER
-from campusflow.sources.tables import School
+from campusflow.sources.tables import School, rows_for
 
 MALE = "男"
 FEMALE = "女"
@@ -206,3 +206,39 @@ FROM (SELECT DISTINCT class_id, stu_id FROM section_enrollment
 LEFT JOIN student s ON s.stu_id = e.stu_id
 GROUP BY e.class_id, e.stu_id
 """
+
+
+def transcripts_on_request(
+    requests: DataFrame, students: DataFrame, scores: DataFrame, courses: DataFrame, enrollment: DataFrame, sections: DataFrame, staff: DataFrame
+) -> DataFrame:
+    """Transcripts of the students who proved their identity in a request (stu_id, id_card).
+
+    One row per course, distinct score and teacher of the student's own section: stu_id,
+    course_id, course_name, score, teacher_id, emp_name.  No course is left out because a
+    name, section or teacher is missing.  Teachers come from the sections the student sits
+    in, never from all sections of the course, so rows grow with the students' scores.
+    """
+    proven = students.join(requests.select("stu_id", "id_card").distinct(), ["stu_id", "id_card"], "left_semi").select("stu_id").distinct()
+    taken = rows_for(scores, proven, "stu_id").select("stu_id", "course_id", "score").distinct()
+    seats = rows_for(enrollment.select("class_id", "stu_id"), proven, "stu_id").distinct()
+    taught = seats.join(sections.select("class_id", "course_id", "teacher_id").distinct(), "class_id")
+    taught = taught.select("stu_id", "course_id", "teacher_id").distinct()
+    course_names = courses.groupBy("course_id").agg(F.min("course_name").alias("course_name"))
+    staff_names = staff.groupBy(F.col("emp_id").alias("teacher_id")).agg(F.min("emp_name").alias("emp_name"))
+    return (
+        taken.join(taught, ["stu_id", "course_id"], "left")
+        .join(course_names, "course_id", "left")
+        .join(staff_names, "teacher_id", "left")
+        .select("stu_id", "course_id", "course_name", "score", "teacher_id", "emp_name")
+    )
+
+
+TRANSCRIPTS_ON_REQUEST_SQL = """
+WITH p AS (SELECT DISTINCT s.stu_id FROM student s JOIN inquiries i ON i.person_id = s.stu_id AND i.id_card = s.id_card
+           WHERE i.routine = 'score_summary'),
+e AS (SELECT DISTINCT stu_id, course_id, score FROM exam_score WHERE stu_id IN (SELECT stu_id FROM p)),
+t AS (SELECT DISTINCT n.stu_id, c.course_id, c.teacher_id FROM section_enrollment n JOIN class_section c ON c.class_id = n.class_id)
+SELECT e.stu_id, e.course_id, c.course_name, e.score, t.teacher_id, f.emp_name
+FROM e LEFT JOIN t ON t.stu_id = e.stu_id AND t.course_id = e.course_id
+LEFT JOIN course c ON c.course_id = e.course_id LEFT JOIN employee f ON f.emp_id = t.teacher_id
+"""

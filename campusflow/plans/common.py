@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.sources.schema import SCHOOL_SCHEMAS
-from campusflow.sources.snapshot import read_text, write_text
-from campusflow.sources.tables import School, load_school, scan_table, table_path
+from campusflow.sources.tables import School, load_school, scan_table
 from campusflow.workspace import run_folder, write_and_read
 
 
@@ -30,70 +26,22 @@ def class_requests(spark: SparkSession, location: str, action: str) -> DataFrame
     return scan_table(spark, location, "class_requests").filter(F.col("action") == action)
 
 
-@dataclass(frozen=True)
-class Appended:
-    """New rows for an append-only change: the new table is the base table plus these rows."""
-
-    rows: DataFrame
-
-
-@dataclass(frozen=True)
-class Replaced:
-    """Rows replacing every base row of their ``key`` values; other base rows stay."""
-
-    rows: DataFrame
-    key: str
-
-
 def write_transition(
     spark: SparkSession,
-    location: str,
     job: str,
     outcomes: DataFrame,
-    tables: Callable[[DataFrame], dict[str, DataFrame | Appended]],
+    tables: Callable[[DataFrame], dict[str, DataFrame]],
     outcome_columns: list[str] | None = None,
 ) -> DataFrame:
-    """Write ``outcomes`` once, then the new tables derived from that written copy.
+    """Write ``outcomes`` once, then the whole new tables derived from that written copy.
 
-    Deriving every table from the same materialised outcomes keeps them
-    consistent even if a stage is recomputed.  A table given as
-    ``Appended`` is written as its new rows only, and one given as
-    ``Replaced`` as the rows of the keys that changed, so a batch that
-    touches a few rows of a large table never copies it.  ``_TABLES.json``,
-    written last, says how each new table is made (see ``read_tables``).
-    Returns the outcomes read back (optionally projected to
-    ``outcome_columns``).
+    Deriving every table from the same written outcomes keeps them consistent even if
+    a stage is computed again.  Outcomes and tables are plain Parquet folders side by
+    side in a fresh run folder.  Returns the outcomes read back (optionally projected
+    to ``outcome_columns``).
     """
     folder = run_folder(spark, job)
     written = write_and_read(outcomes, f"{folder}/outcomes")
-    manifest: dict[str, dict] = {}
     for name, df in tables(written).items():
-        base = table_path(location, name)
-        if isinstance(df, Appended):
-            df.rows.write.mode("errorifexists").parquet(f"{folder}/{name}_appended")
-            manifest[name] = {"base": base, "appended": f"{folder}/{name}_appended"}
-        elif isinstance(df, Replaced):
-            df.rows.write.mode("errorifexists").parquet(f"{folder}/{name}_replaced")
-            manifest[name] = {"base": base, "replaced": f"{folder}/{name}_replaced", "key": df.key}
-        else:
-            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-            manifest[name] = {"full": f"{folder}/{name}"}
-    write_text(spark, f"{folder}/_TABLES.json", json.dumps(manifest))
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
     return written.select(*outcome_columns) if outcome_columns else written
-
-
-def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The new tables a transition job wrote under ``folder``, by name."""
-    manifest = json.loads(read_text(spark, f"{folder}/_TABLES.json"))
-    tables = {}
-    for name, spec in manifest.items():
-        read = spark.read.schema(SCHOOL_SCHEMAS[name]).parquet
-        if "full" in spec:
-            tables[name] = read(spec["full"])
-        elif "appended" in spec:
-            tables[name] = read(spec["base"]).unionByName(read(spec["appended"]))
-        else:
-            rows, key = read(spec["replaced"]), spec["key"]
-            kept = read(spec["base"]).join(rows.select(key).distinct(), key, "left_anti")
-            tables[name] = kept.unionByName(rows)
-    return tables

@@ -6,10 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campusflow.operators import integrity as ops
+from campusflow.operators import counters, integrity as ops, loading
 from campusflow.plans.common import school
 from campusflow.sources import ingest, snapshot
-from campusflow.workspace import run_folder, shared_dir
+from campusflow.sources.tables import table_path
+from campusflow.workspace import run_folder, shared_dir, write_and_read
 
 
 def check_columns(spark: SparkSession, location: str) -> DataFrame:
@@ -45,6 +46,23 @@ def purge_unused_courses(spark: SparkSession, location: str) -> DataFrame:
     return written
 
 
+def load_school_database(spark: SparkSession, location: str) -> DataFrame:
+    """Write the seven tables so that all declared rules and keys hold, and the refused rows with the reason."""
+    folder = run_folder(spark, "load_school_database")
+    return loading.load_school_database(school(spark, location), lambda df, name: write_and_read(df, f"{folder}/{name}"))
+
+
+def rebuild_counters(spark: SparkSession, location: str) -> DataFrame:
+    """Write the room and section tables with recounted counters; return every change."""
+    db = school(spark, location)
+    enrollment = spark.read.parquet(table_path(location, "section_enrollment"))
+    changes, dormitory, sections = counters.rebuild_counters(db.dormitory, db.student, db.class_section, enrollment)
+    folder = run_folder(spark, "rebuild_counters")
+    for name, df in (("dormitory", dormitory), ("class_section", sections)):
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    return write_and_read(changes, f"{folder}/changes")
+
+
 def publish_snapshot(spark: SparkSession, location: str, version: str | None = None) -> DataFrame:
     """Publish the seven tables as a new version under the shared snapshots folder."""
     db = school(spark, location)
@@ -60,5 +78,7 @@ JOBS = (
     "integrity_summary",
     "ingest_school_tables",
     "purge_unused_courses",
+    "load_school_database",
+    "rebuild_counters",
     "publish_snapshot",
 )

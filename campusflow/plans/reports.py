@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campusflow.operators import approx, grades, people, reports, sections
 from campusflow.plans.common import class_requests, inquiries, school
-from campusflow.sources.tables import scan_table
+from campusflow.sources.tables import scan_table, table_path
 
 
 def course_average(spark: SparkSession, location: str) -> DataFrame:
@@ -47,6 +47,15 @@ def section_roster(spark: SparkSession, location: str) -> DataFrame:
     return reports.section_roster(enrollment, db.class_section, db.student)
 
 
+def transcripts_on_request(spark: SparkSession, location: str) -> DataFrame:
+    db = school(spark, location)
+    enrollment = spark.read.parquet(table_path(location, "section_enrollment"))
+    requests = inquiries(spark, location, "score_summary", "stu_id")
+    return reports.transcripts_on_request(
+        requests, db.student, db.exam_score, db.course, enrollment, db.class_section, db.employee
+    )
+
+
 def all_section_exam_stats(spark: SparkSession, location: str) -> DataFrame:
     return grades.all_section_exam_stats(school(spark, location))
 
@@ -162,6 +171,7 @@ JOBS = (
     "transcript_scores",
     "course_teachers",
     "section_roster",
+    "transcripts_on_request",
     "all_section_exam_stats",
     "grade_distribution",
     "course_pass_rates",

@@ -9,22 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.operators import enrollment, housing, settle
-from campusflow.operators.capacity import changed_counter_rows
-from campusflow.plans.common import Appended, Replaced, class_requests, inquiries, school, write_transition
-from campusflow.sources.changes import update_by_key
-from campusflow.sources.tables import School, scan_table
+from campusflow.operators import enrollment, housing, season, settle
+from campusflow.operators.seats import enroll_and_transfer as enroll_and_transfer_op
+from campusflow.plans.common import class_requests, inquiries, school, write_transition
+from campusflow.sources.snapshot import publish
+from campusflow.sources.tables import School, scan_table, table_path
+from campusflow.workspace import run_folder, shared_dir, write_and_read
 
 
-def _housing_tables(db: School, assigned: DataFrame) -> dict:
-    """Rows of housed students and of their rooms, replacing those keys in the base."""
-    moves = assigned.select("stu_id", "dorm_id")
-    student = update_by_key(db.student.join(moves.select("stu_id"), "stu_id", "left_semi"), moves, "stu_id")
-    counts = moves.groupBy("dorm_id").agg(F.count(F.lit(1)).alias("_delta"))
-    return {
-        "student": Replaced(student, "stu_id"),
-        "dormitory": Replaced(changed_counter_rows(db.dormitory, counts, "dorm_id", "residents"), "dorm_id"),
-    }
+def _housing_tables(db: School, assigned: DataFrame) -> dict[str, DataFrame]:
+    return dict(zip(("student", "dormitory"), housing.apply_assignments(db, assigned.select("stu_id", "dorm_id")), strict=True))
 
 
 def _dorm_requests(spark: SparkSession, location: str) -> DataFrame:
@@ -36,7 +30,6 @@ def assign_dormitory(spark: SparkSession, location: str) -> DataFrame:
     outcomes, _, _ = housing.assign_dormitory(db, _dorm_requests(spark, location))
     return write_transition(
         spark,
-        location,
         "assign_dormitory",
         outcomes,
         lambda out: _housing_tables(db, out.filter(F.col("status") == "ASSIGNED")),
@@ -48,7 +41,6 @@ def assign_dormitory_settled(spark: SparkSession, location: str) -> DataFrame:
     outcomes, _, _ = settle.assign_dormitory_settled(db, _dorm_requests(spark, location))
     return write_transition(
         spark,
-        location,
         "assign_dormitory_settled",
         outcomes,
         lambda out: _housing_tables(db, out.filter(F.col("status") == "ASSIGNED")),
@@ -60,7 +52,6 @@ def allocate_rooms_first_fit(spark: SparkSession, location: str) -> DataFrame:
     allocation, _, _ = settle.allocate_rooms_first_fit(db)
     return write_transition(
         spark,
-        location,
         "allocate_rooms_first_fit",
         allocation,
         lambda out: _housing_tables(db, out.filter(F.col("dorm_id").isNotNull())),
@@ -71,20 +62,15 @@ def _admissions(spark: SparkSession, location: str) -> DataFrame:
     return scan_table(spark, location, "admissions")
 
 
+def _admission_tables(db: School, admissions: DataFrame, outcomes: DataFrame) -> dict[str, DataFrame]:
+    return dict(zip(("student", "dormitory"), housing.apply_admissions(db, admissions, outcomes), strict=True))
+
+
 def _admit(spark: SparkSession, location: str, job: str, capped: bool) -> DataFrame:
     db = school(spark, location)
     admissions = _admissions(spark, location)
     outcomes, _, _ = housing.admit_students(db, admissions, capped=capped)
-
-    def tables(out: DataFrame) -> dict:
-        admitted = housing.admitted_rows(admissions, out)
-        counts = admitted.filter(F.col("dorm_id").isNotNull()).groupBy("dorm_id").agg(F.count(F.lit(1)).alias("_delta"))
-        return {
-            "student": Appended(admitted),
-            "dormitory": Replaced(changed_counter_rows(db.dormitory, counts, "dorm_id", "residents"), "dorm_id"),
-        }
-
-    return write_transition(spark, location, job, outcomes, tables)
+    return write_transition(spark, job, outcomes, lambda out: _admission_tables(db, admissions, out))
 
 
 def admit_students_settled(spark: SparkSession, location: str) -> DataFrame:
@@ -92,16 +78,7 @@ def admit_students_settled(spark: SparkSession, location: str) -> DataFrame:
     db = school(spark, location)
     admissions = _admissions(spark, location)
     outcomes, _, _ = settle.admit_students_settled(db, admissions)
-
-    def tables(out: DataFrame) -> dict:
-        admitted = housing.admitted_rows(admissions, out)
-        counts = admitted.filter(F.col("dorm_id").isNotNull()).groupBy("dorm_id").agg(F.count(F.lit(1)).alias("_delta"))
-        return {
-            "student": Appended(admitted),
-            "dormitory": Replaced(changed_counter_rows(db.dormitory, counts, "dorm_id", "residents"), "dorm_id"),
-        }
-
-    return write_transition(spark, location, "admit_students_settled", outcomes, tables)
+    return write_transition(spark, "admit_students_settled", outcomes, lambda out: _admission_tables(db, admissions, out))
 
 
 def register_class_settled(spark: SparkSession, location: str) -> DataFrame:
@@ -111,10 +88,9 @@ def register_class_settled(spark: SparkSession, location: str) -> DataFrame:
     outcomes, _ = settle.register_class_settled(db, requests)
     return write_transition(
         spark,
-        location,
         "register_class_settled",
         outcomes,
-        lambda out: {"class_section": Appended(enrollment.registration_rows(requests, out))},
+        lambda out: {"class_section": enrollment.apply_registrations(db, requests, out)},
     )
 
 
@@ -130,10 +106,8 @@ def _enroll_requests(spark: SparkSession, location: str) -> DataFrame:
     return class_requests(spark, location, "enroll").select("seq", "stu_id", "class_id")
 
 
-def _enrolment_tables(db: School, outcomes: DataFrame) -> dict:
-    counts = outcomes.filter(F.col("status") == "ENROLLED").groupBy("class_id").agg(F.count(F.lit(1)).alias("_delta"))
-    sections = changed_counter_rows(db.class_section, counts, "class_id", "headcount")
-    return {"exam_score": Appended(enrollment.enrolment_rows(outcomes)), "class_section": Replaced(sections, "class_id")}
+def _enrolment_tables(db: School, outcomes: DataFrame) -> dict[str, DataFrame]:
+    return dict(zip(("exam_score", "class_section"), enrollment.apply_enrolments(db, outcomes), strict=True))
 
 
 def enroll(spark: SparkSession, location: str) -> DataFrame:
@@ -141,7 +115,6 @@ def enroll(spark: SparkSession, location: str) -> DataFrame:
     outcomes, _, _ = enrollment.enroll(db, _enroll_requests(spark, location))
     return write_transition(
         spark,
-        location,
         "enroll",
         outcomes,
         lambda out: _enrolment_tables(db, out),
@@ -153,7 +126,6 @@ def enroll_settled(spark: SparkSession, location: str) -> DataFrame:
     outcomes, _, _ = settle.enroll_settled(db, _enroll_requests(spark, location))
     return write_transition(
         spark,
-        location,
         "enroll_settled",
         outcomes,
         lambda out: _enrolment_tables(db, out),
@@ -166,30 +138,14 @@ def transfer_counts(spark: SparkSession, location: str) -> DataFrame:
     outcomes, _ = enrollment.transfer_counts(db, requests)
     return write_transition(
         spark,
-        location,
         "transfer_counts",
         outcomes,
-        lambda out: {
-            "class_section": Replaced(
-                changed_counter_rows(db.class_section, enrollment.transfer_deltas(out), "class_id", "headcount"), "class_id"
-            )
-        },
+        lambda out: {"class_section": enrollment.apply_transfer_counts(db, out)},
     )
 
 
-def _transfer_tables(db: School, outcomes: DataFrame) -> dict:
-    """Score rows of moved students and rows of touched sections, replacing those keys."""
-    moved = outcomes.filter(F.col("status") == "TRANSFERRED")
-    touched = db.with_tables(
-        exam_score=db.exam_score.join(moved.select("stu_id").distinct(), "stu_id", "left_semi"),
-        class_section=db.class_section.join(
-            moved.select(F.col("from_class_id").alias("class_id")).unionByName(moved.select("class_id")).distinct(),
-            "class_id",
-            "left_semi",
-        ),
-    )
-    scores, sections = enrollment.apply_transfer_enrollment(touched, outcomes)
-    return {"exam_score": Replaced(scores, "stu_id"), "class_section": Replaced(sections, "class_id")}
+def _transfer_tables(db: School, outcomes: DataFrame) -> dict[str, DataFrame]:
+    return dict(zip(("exam_score", "class_section"), enrollment.apply_transfer_enrollment(db, outcomes), strict=True))
 
 
 def transfer_enrollment(spark: SparkSession, location: str) -> DataFrame:
@@ -204,7 +160,6 @@ def transfer_enrollment(spark: SparkSession, location: str) -> DataFrame:
     ).join(sections.select("class_id", F.col("course_id").alias("_new_course")), "class_id", "left")
     return write_transition(
         spark,
-        location,
         "transfer_enrollment",
         detailed,
         lambda out: _transfer_tables(db, out),
@@ -212,16 +167,47 @@ def transfer_enrollment(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def enroll_and_transfer(spark: SparkSession, location: str) -> DataFrame:
+    """Enrolments and transfers in one sequence, so that freed seats can be taken again."""
+    db = school(spark, location)
+    seats = spark.read.parquet(table_path(location, "section_enrollment"))
+    requests = scan_table(spark, location, "class_requests")
+    outcomes, enrolled, sections = enroll_and_transfer_op(db.class_section, db.student, seats, requests)
+    return write_transition(
+        spark, "enroll_and_transfer", outcomes, lambda _: {"section_enrollment": enrolled, "class_section": sections}
+    )
+
+
+def registration_season(spark: SparkSession, location: str, start: str | None = None) -> DataFrame:
+    """Handle all request logs under ``location`` and publish the four final tables as one version.
+
+    ``start`` is the folder of a published version to start from; without it the tables
+    under ``location`` are used.  Versions go to ``seasons`` in the shared folder.
+    """
+    db = school(spark, location)
+    if start:
+        tables = {name: spark.read.parquet(f"{start.rstrip('/')}/{name}") for name in season.TABLES}
+    else:
+        seats = spark.read.parquet(table_path(location, "section_enrollment"))
+        tables = {name: seats if name == "section_enrollment" else db.table(name) for name in season.TABLES}
+    logs = {name: scan_table(spark, location, name) for name in season.LOGS}
+    folder = run_folder(spark, "registration_season")
+    outcomes, final = season.registration_season(
+        db, tables, logs, lambda df, name: write_and_read(df, f"{folder}/{name}")
+    )
+    publish(spark, f"{shared_dir(spark)}/seasons", folder.rsplit("/", 1)[1], final)
+    return write_and_read(outcomes, f"{folder}/outcomes")
+
+
 def register_class(spark: SparkSession, location: str) -> DataFrame:
     db = school(spark, location)
     requests = scan_table(spark, location, "section_requests")
     outcomes, _ = enrollment.register_class(db, requests)
     return write_transition(
         spark,
-        location,
         "register_class",
         outcomes,
-        lambda out: {"class_section": Appended(enrollment.registration_rows(requests, out))},
+        lambda out: {"class_section": enrollment.apply_registrations(db, requests, out)},
     )
 
 
@@ -259,6 +245,8 @@ JOBS = (
     "transfer_counts",
     "transfer_enrollment",
     "register_class",
+    "enroll_and_transfer",
+    "registration_season",
     "unhoused_students",
     "dorm_occupancy_audit",
     "room_sex_mismatch",

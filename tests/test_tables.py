@@ -14,6 +14,7 @@ from campusflow.operators import integrity
 from campusflow.plans import payroll as payroll_jobs
 from campusflow.sources import ingest, legacy, snapshot
 from campusflow.sources.schema import SCHOOL_TABLES
+from campusflow.sources.snapshot import list_dirs
 from campusflow.sources.tables import load_school
 
 from tests.conftest import data_dir
@@ -163,20 +164,21 @@ def test_restrict_delete_and_update_by_key(spark):
         create_tables(spark, where)
 
 
-def _run_folder(outcomes) -> str:
+def _written(spark, outcomes) -> dict:
+    """The tables a job wrote beside its outcomes, read as the plain Parquet folders they are."""
     path = outcomes.inputFiles()[0]
-    return path[: path.index("/outcomes/")]
+    folder = path[: path.index("/outcomes/")]
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in list_dirs(spark, folder)}
 
 
 def test_transition_jobs_write_readable_tables(spark):
     from campusflow.plans import transitions
-    from campusflow.plans.common import read_tables
 
     loc = data_dir("odd")
     db = load_school(spark, loc)
     outcomes = transitions.enroll(spark, loc)
     enrolled = outcomes.filter(F.col("status") == "ENROLLED").count()
-    tables = read_tables(spark, _run_folder(outcomes))
+    tables = _written(spark, outcomes)
     assert tables["exam_score"].count() == db.exam_score.count() + enrolled
     before = db.class_section.agg(F.sum("headcount")).first()[0]
     raised = (
@@ -187,7 +189,7 @@ def test_transition_jobs_write_readable_tables(spark):
     assert tables["class_section"].agg(F.sum("headcount")).first()[0] == before + raised
     outcomes = transitions.admit_students(spark, loc)
     admitted = outcomes.filter(F.col("status") == "ADMITTED").count()
-    tables = read_tables(spark, _run_folder(outcomes))
+    tables = _written(spark, outcomes)
     assert tables["student"].count() == db.student.count() + admitted
 
 
@@ -201,7 +203,6 @@ def _bag(df):
 def test_written_tables_equal_the_operators_new_tables(spark):
     from campusflow.operators import enrollment, housing, settle
     from campusflow.plans import transitions
-    from campusflow.plans.common import read_tables
     from campusflow.sources.tables import scan_table
 
     loc = data_dir("odd")
@@ -217,6 +218,6 @@ def test_written_tables_equal_the_operators_new_tables(spark):
         transitions.register_class: lambda: {"class_section": enrollment.register_class(db, scan_table(spark, loc, "section_requests"))[1]},
     }
     for job, expected in cases.items():
-        written = read_tables(spark, _run_folder(job(spark, loc)))
+        written = _written(spark, job(spark, loc))
         for name, table in expected().items():
             assert _bag(written[name]) == _bag(table), (job.__name__, name)
