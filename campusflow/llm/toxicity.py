@@ -61,24 +61,35 @@ def _features(text: Column, lexicon: dict[str, float]) -> Column:
     return array_to_vector(of(text))
 
 
+def _step(part: Column) -> Column:
+    """What the samples of a quarter are used for."""
+    return F.when(part == 0, "words").when(part == 3, "curve").otherwise("trees")
+
+
 def score_toxicity(docs: DataFrame, samples: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, score`` for every row of ``docs``, learned from ``samples`` (``text``, ``label`` 0 or 1).
 
     The score is the chance of label 1.  Null and empty texts are scored by their
     features, all 0.  If the samples lack one of the labels, every score is the share of
-    the other.  Repeated rows are scored alike; other columns are ignored.
+    the other.  Words, trees and calibration are learned from separate parts; samples too
+    few for every part to have both labels are used for all three.  Repeated rows are
+    scored alike; other columns are ignored.
     """
     samples = stored(samples.select("text", F.col("label").cast("double").alias("label")), "toxicity-samples")
-    labels = {r["label"] for r in samples.select("label").distinct().collect()}
+    part = F.pmod(F.xxhash64("text"), F.lit(4))
+    found = {(r["step"], r["label"]) for r in samples.select(_step(part).alias("step"), "label").distinct().collect()}
+    labels = {label for _, label in found}
     if len(labels) < 2:
         return docs.select(id_col, F.lit(max(labels, default=0.0)).alias("score"))
-    part = F.pmod(F.xxhash64("text"), F.lit(4))
-    lexicon = learn_lexicon(samples.filter(part == 0))
-    known = stored(samples.select("label", part.alias("part"), _features(F.col("text"), lexicon).alias("features")), "toxicity-features")
-    trees = GBTClassifier(maxIter=15, maxDepth=3, subsamplingRate=0.8, seed=7).fit(known.filter("part in (1, 2)"))
+    few = len(found) < 6
+    words, trees_from, curve_from = ["true"] * 3 if few else [f"step = '{step}'" for step in ("words", "trees", "curve")]
+    samples = samples.withColumn("step", _step(part))
+    lexicon = learn_lexicon(samples.filter(words))
+    known = stored(samples.select("label", "step", _features(F.col("text"), lexicon).alias("features")), "toxicity-features")
+    trees = GBTClassifier(maxIter=15, maxDepth=3, subsamplingRate=1.0 if few else 0.8, seed=7).fit(known.filter(trees_from))
     chance = vector_to_array("probability")[1]
     curve = IsotonicRegression(featuresCol="chance", labelCol="label", predictionCol="score").fit(
-        trees.transform(known.filter("part = 3")).select("label", chance.alias("chance"))
+        trees.transform(known.filter(curve_from)).select("label", chance.alias("chance"))
     )
     scored = trees.transform(docs.select(id_col, _features(F.col(text_col), lexicon).alias("features")))
     return curve.transform(scored.select(id_col, chance.alias("chance"))).select(id_col, "score")
