@@ -44,11 +44,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """All documents, with every secret replaced by a mark."""
+    """All documents, with every secret replaced by a mark and ``n_chars``, if there is one, counted anew.
+
+    Other columns are kept as they are, whatever their names.
+    """
     samples = secrets.labelled_tokens(docs, id_col="doc_id", text_col="text")
-    found = secrets.find_secrets(docs, secrets.learn_randomness(samples), keep=[c for c in docs.columns if c != "doc_id"])
-    clean = found.withColumn("text", secrets.masked(F.col("text"), F.col("spans")))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    row = docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))
+    found = secrets.find_secrets(row, secrets.learn_randomness(samples), keep=["text", "_row"])
+    clean = found.select("_row", secrets.masked(F.col("text"), F.col("spans")).alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return clean.select(
+        *[new.get(c, F.col("_row")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns]
+    )
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
