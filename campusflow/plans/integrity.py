@@ -6,10 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campusflow.operators import counters, integrity as ops, loading
+from campusflow.operators import counters, integrity as ops, loading, versions
 from campusflow.plans.common import school
 from campusflow.sources import ingest, snapshot
-from campusflow.sources.tables import table_path
+from campusflow.sources.schema import SCHOOL_SCHEMAS
+from campusflow.sources.tables import School, table_path
 from campusflow.workspace import run_folder, shared_dir, write_and_read
 
 
@@ -70,6 +71,16 @@ def publish_snapshot(spark: SparkSession, location: str, version: str | None = N
     return snapshot.publish_snapshot(spark, dict(db.items()), f"{shared_dir(spark)}/snapshots", name)
 
 
+def version_changes(spark: SparkSession, snapshots: str, before: str, after: str) -> DataFrame:
+    """Compare two versions published under ``snapshots``; write every changed row and count them per key."""
+
+    def tables(version: str) -> School:
+        return School(**{t: snapshot.read_version(spark, snapshots, version, t, s) for t, s in SCHOOL_SCHEMAS.items()})
+
+    folder = run_folder(spark, "version_changes")
+    return versions.version_changes(tables(before), tables(after), lambda df, name: write_and_read(df, f"{folder}/{name}"))
+
+
 # Jobs of (spark, location) in this module, by name.
 JOBS = (
     "check_columns",

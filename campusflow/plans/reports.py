@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campusflow.operators import approx, grades, people, reports, sections
+from campusflow.operators import approx, grades, people, prediction, reports, sections, timetable
 from campusflow.plans.common import class_requests, inquiries, school
 from campusflow.sources.tables import scan_table, table_path
 
@@ -160,6 +160,15 @@ def heavy_sections_approx(spark: SparkSession, location: str) -> DataFrame:
     return approx.heavy_sections_approx(class_requests(spark, location, "enroll"))
 
 
+def timetable_clashes(spark: SparkSession, location: str) -> DataFrame:
+    enrollment = spark.read.parquet(table_path(location, "section_enrollment"))
+    return timetable.timetable_clashes(scan_table(spark, location, "class_section"), enrollment)
+
+
+def predict_scores(spark: SparkSession, location: str) -> DataFrame:
+    return prediction.predict_scores(scan_table(spark, location, "exam_score"))
+
+
 # Jobs of (spark, location) in this module, by name.
 JOBS = (
     "course_average",
@@ -198,4 +207,6 @@ JOBS = (
     "approx_score_quantiles",
     "approx_daily_active_inquirers",
     "heavy_sections_approx",
+    "timetable_clashes",
+    "predict_scores",
 )

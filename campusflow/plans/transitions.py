@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.operators import enrollment, housing, season, settle
+from campusflow.operators import enrollment, housing, rehousing, season, settle
 from campusflow.operators.seats import enroll_and_transfer as enroll_and_transfer_op
 from campusflow.plans.common import class_requests, inquiries, school, write_transition
 from campusflow.sources.snapshot import publish
@@ -58,6 +58,17 @@ def allocate_rooms_first_fit(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def rehouse_students(spark: SparkSession, location: str) -> DataFrame:
+    """Move students out of overfull and unsuitable rooms, house the unhoused and recount the rooms."""
+    db = school(spark, location)
+    return write_transition(
+        spark,
+        "rehouse_students",
+        rehousing.rehouse_students(db),
+        lambda homes: dict(zip(("student", "dormitory"), rehousing.apply_rehousing(db, homes), strict=True)),
+    )
+
+
 def _admissions(spark: SparkSession, location: str) -> DataFrame:
     return scan_table(spark, location, "admissions")
 
@@ -238,6 +249,7 @@ JOBS = (
     "assign_dormitory",
     "assign_dormitory_settled",
     "allocate_rooms_first_fit",
+    "rehouse_students",
     "admit_students",
     "admit_students_capped",
     "enroll",

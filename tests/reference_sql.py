@@ -10,7 +10,7 @@ import os
 
 import duckdb
 
-from campusflow.operators import counters, enrollment, grades, housing, integrity, payroll, people, reports, requests, sections, settle
+from campusflow.operators import counters, enrollment, grades, housing, integrity, payroll, people, reports, requests, sections, settle, timetable
 from campusflow.plans import integrity as integrity_jobs
 from campusflow.plans import payroll as payroll_jobs
 from campusflow.plans import reports as report_jobs
@@ -19,6 +19,7 @@ from campusflow.plans import transitions
 from campusflow.streaming import jobs as streams
 
 PAIRS = {
+    "timetable_clashes": (report_jobs.timetable_clashes, timetable.TIMETABLE_CLASHES_SQL),
     "transcripts_on_request": (report_jobs.transcripts_on_request, reports.TRANSCRIPTS_ON_REQUEST_SQL),
     "rebuild_counters": (integrity_jobs.rebuild_counters, counters.REBUILD_COUNTERS_SQL),
     "check_columns": (integrity_jobs.check_columns, integrity.CHECK_COLUMNS_SQL),
