@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 
 from campusflow.llm.common import table
 
-MIN_WORDS = 5
 SIMILARITY = 0.8
 
 _SPACED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+#: An odd number whose product has a well-mixed top bit.
+_SPREAD, _TOP_BIT = np.uint64(0x9E3779B97F4A7C15), np.uint64(63)
 _FOUND = "doc_id long, item_id long, similarity double, first_word long, last_word long"
 
 
@@ -64,7 +65,7 @@ class ItemIndex:
     """Benchmark items under the keys of their embedded words, ready to be searched for in documents."""
 
     def __init__(self, items: list[tuple[int, str]], tables: int = 24, places: int = 2, seed: int = 7):
-        texts = [(item, words) for item, text in items if len(words := words_of(text)) >= MIN_WORDS]
+        texts = [(item, words) for item, text in items if (words := words_of(text))]
         self.codes = {w: i for i, w in enumerate(sorted({w for _, words in texts for w in words}), 1)}
         self.items = [(item, np.array([self.codes[w] for w in words])) for item, words in texts]
         pairs = [c[:-1] * (len(self.codes) + 1) + c[1:] for _, c in self.items]
@@ -74,8 +75,9 @@ class ItemIndex:
         self.lengths = sorted({len(codes) for _, codes in self.items})
         self.longest = max(self.lengths, default=0)
         draw = np.random.default_rng(seed)
-        # A walk takes two steps for each word on average.
-        self.moves = draw.integers(0, 2, (2, 2 * self.longest, len(self.codes) + 1), dtype=np.int8)
+        # Whether a walk moves on is a hash of the word's and the step's numbers.  It takes two steps for each word on average.
+        self.word_bits = draw.integers(0, 1 << 64, (2, len(self.codes) + 1), dtype=np.uint64)
+        self.step_bits = draw.integers(0, 1 << 64, 2 * self.longest, dtype=np.uint64)
         self.places = draw.random((tables, places))
         self.of_length: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for n in self.lengths:
@@ -88,17 +90,20 @@ class ItemIndex:
     def _keys(self, codes: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
         """The sampled keys of the windows of ``n`` words at ``starts``: one row per window, one column per table."""
         keys = np.empty((len(starts), len(self.places)), np.int64)
-        for walk, moves in enumerate(self.moves):
-            out = np.zeros((2 * n, len(starts)), np.int64)
+        steps = (self.places * 2 * n).astype(int)
+        sampled = set(steps.ravel().tolist())
+        for walk, word_bits in enumerate(self.word_bits):
+            out = {}
             at = np.zeros(len(starts), np.int64)
             for step in range(2 * n):
                 inside = at < n
                 word = np.where(inside, codes[starts + np.minimum(at, n - 1)], -1)
-                out[step] = word
-                at += moves[step][word] * inside
-            for t in range(walk, len(self.places), len(self.moves)):
+                if step in sampled:
+                    out[step] = word
+                at += ((word_bits[word] ^ self.step_bits[step]) * _SPREAD >> _TOP_BIT).astype(np.int64) * inside
+            for t in range(walk, len(self.places), len(self.word_bits)):
                 key = np.zeros(len(starts), np.int64)
-                for place in (self.places[t] * 2 * n).astype(int):
+                for place in steps[t].tolist():
                     # A word that no item has can match nothing.
                     key = np.where((key < 0) | (out[place] == 0), -2, key * (len(self.codes) + 2) + out[place] + 1)
                 keys[:, t] = key
@@ -140,8 +145,8 @@ class ItemIndex:
         for text in texts:
             words = words_of(text)
             begins.append(at)
-            # Foreign words after each text keep windows from running into the next one.
-            part = np.zeros(len(words) + self.longest, np.int64)
+            # More foreign words than any item may have edits keep windows from running into the next text.
+            part = np.zeros(len(words) + _allowed(self.longest) + 1, np.int64)
             part[: len(words)] = np.fromiter(map(self.codes.get, words, repeat(0)), np.int64, len(words))
             parts.append(part)
             at += len(part)
@@ -192,8 +197,8 @@ def find_leaks(
     ``first_word`` and ``last_word`` count the document's words from 0 and are
     exact to the number of edits.  All documents are read in full, once for every
     ``block`` items, so the benchmark may be of any size.  Items of fewer than five
-    words are too short to recognise and are never found; null or empty texts hold
-    and leak nothing; rows without an id are passed over.
+    words allow no edit: they are found wherever their words stand in a row.  Null or
+    empty texts hold and leak nothing; rows without an id are passed over.
     """
     items = benchmark.filter(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull()).select(
         F.col(item_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text")

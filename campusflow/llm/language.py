@@ -10,7 +10,7 @@ short to tell, and the document is marked as not accepted.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import exp
 
 import pandas as pd
@@ -40,69 +40,68 @@ def learn_dictionaries(
     lang_col: str = "lang",
     samples: int = 64,
     sample_chars: int = 1024,
-    max_languages: int = 200,
 ) -> dict[str, bytes]:
-    """One dictionary per language, the most common first, from a bounded sample of labelled documents.
+    """One dictionary for every language, the most common first, from a bounded sample of labelled documents.
 
-    At most ``samples`` documents of each of the ``max_languages`` most common
-    languages are used, ``sample_chars`` characters of each.  The documents are
-    picked by a hash of their id, so the choice does not depend on the
-    partitioning.  Rows without id, text or language are passed over.
+    At most ``samples`` documents of each language are used, ``sample_chars``
+    characters of each.  The documents are picked by a hash of their id, so the choice
+    does not depend on the partitioning.  Rows without id, text or language are passed over.
     """
-    mark = F.xxhash64(F.col(id_col))
-    usable = docs.filter(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-    picked = (
-        usable.groupBy(F.col(lang_col).alias("lang"), F.pmod(mark, F.lit(samples)).alias("slot"))
-        .agg(F.min(mark).alias("mark"), F.count("*").alias("docs"))
-        .groupBy("lang")
-        .agg(F.collect_list("mark").alias("marks"), F.sum("docs").alias("docs"))
-        .orderBy(F.desc("docs"), "lang")
-        .limit(max_languages)
-        .collect()
+    usable = docs.filter(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("mark"), F.col(text_col).alias("text")
     )
-    marks = [m for row in picked for m in row["marks"]]
-    if not marks:
-        return {}
-    pieces = (
-        usable.filter(mark.isin(marks))
-        .groupBy(F.col(lang_col).alias("lang"), mark.alias("mark"))
-        .agg(F.min(F.substring(F.col(text_col), 1, sample_chars)).alias("piece"))
-        .orderBy("lang", "mark")
-        .collect()
-    )
-    texts: dict[str, list[bytes]] = {row["lang"]: [] for row in picked}
-    for row in pieces:
-        if row["lang"] in texts and (letters := _letters(row["piece"])):
+    slots = usable.groupBy("lang", F.pmod("mark", F.lit(samples)).alias("slot")).agg(F.min("mark").alias("mark"), F.count("*").alias("docs"))
+    counts = slots.groupBy("lang").agg(F.sum("docs").alias("docs")).orderBy(F.desc("docs"), "lang").collect()
+    # At most ``samples`` rows for each language.
+    picked = usable.join(F.broadcast(slots.select("lang", "mark")), ["lang", "mark"])
+    pieces = picked.groupBy("lang", "mark").agg(F.min(F.substring("text", 1, sample_chars)).alias("piece")).orderBy("lang", "mark")
+    texts: dict[str, list[bytes]] = {row["lang"]: [] for row in counts}
+    for row in pieces.collect():
+        if letters := _letters(row["piece"]):
             texts[row["lang"]].append(letters)
     return {lang: b" ".join(parts) for lang, parts in texts.items() if parts}
 
 
-class _Identifier:
-    """One compressor per language, built once per task."""
-
-    def __init__(self, dictionaries: dict[str, bytes], level: int, block: int, accept_margin: float):
-        self.block, self.accept_margin = block, accept_margin
-        self.compressors = {k: self._compressor(v, level) for k, v in dictionaries.items()}
+def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
+    words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    words.precompute_compress(level=level)
+    return zstandard.ZstdCompressor(
+        dict_data=words, level=level, write_content_size=False, write_checksum=False, write_dict_id=False
+    )
 
-    @staticmethod
-    def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
-        words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        words.precompute_compress(level=level)
-        return zstandard.ZstdCompressor(
-            dict_data=words, level=level, write_content_size=False, write_checksum=False, write_dict_id=False
-        )
 
-    def __call__(self, text: str | None) -> tuple[str, float, bool]:
-        letters = _letters(text) if text else b""
-        if not letters or not self.compressors:
-            return UNDETERMINED, 0.0, False
-        blocks = [letters[i : i + self.block] for i in range(0, len(letters), self.block)]
-        sizes = [(sum(len(c.compress(b)) for b in blocks), lang) for lang, c in self.compressors.items()]
-        sizes.sort(key=lambda pair: pair[0])  # stable: equal sizes leave the more common language first
-        best, lang = sizes[0]
-        margin = (sizes[1][0] - best) / sizes[1][0] if len(sizes) > 1 else 1.0
-        score = 1 / sum(exp(-50 * (size - best) / best) for size, _ in sizes)
-        return lang, score, margin >= self.accept_margin
+def _groups(texts: Iterable[str | None], chars: int = 4_000_000) -> Iterator[list[str | None]]:
+    """Consecutive texts in groups of about ``chars`` characters."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text or "")
+        if size >= chars:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def _identify(
+    texts: list[str | None], dictionaries: dict[str, bytes], level: int, block: int, accept_margin: float
+) -> Iterator[tuple[str, float, bool]]:
+    """The verdict on each text.  One language at a time is loaded, so there may be any number of them."""
+    letters = [_letters(t) if t else b"" for t in texts]
+    sizes = []
+    for content in dictionaries.values():
+        compress = _compressor(content, level).compress
+        sizes.append([sum(len(compress(t[i : i + block])) for i in range(0, len(t), block)) for t in letters])
+    names = list(dictionaries)
+    for number, text in enumerate(letters):
+        if not text or not names:
+            yield UNDETERMINED, 0.0, False
+            continue
+        # Stable: equal sizes leave the more common language first.
+        (best, lang), *others = sorted(((s[number], n) for s, n in zip(sizes, names, strict=True)), key=lambda pair: pair[0])
+        margin = (others[0][0] - best) / others[0][0] if others else 1.0
+        score = 1 / (1 + sum(exp(-50 * (size - best) / best) for size, _ in others))
+        yield lang, score, margin >= accept_margin
 
 
 def language_of(
@@ -119,9 +118,9 @@ def language_of(
 
     @F.pandas_udf(_RESULT)
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        identifier = _Identifier(dictionaries, level, block, accept_margin)
         for texts in batches:
-            yield pd.DataFrame([identifier(t) for t in texts], columns=["lang_pred", "score", "accepted"])
+            found = [row for group in _groups(texts) for row in _identify(group, dictionaries, level, block, accept_margin)]
+            yield pd.DataFrame(found, columns=["lang_pred", "score", "accepted"])
 
     return identify
 
