@@ -11,6 +11,8 @@ Python touches a row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ORDINARY = r"(?<![A-Za-z0-9+/_=-])[A-Za-z]++(?:[_-][A-Za-z]++)*+(?![A-Za-z0-9+/_=-])"
 
 MIN_VALUE = 8
+BLOCK = 256
+UNKNOWN = 0.1
 
 #: Characters as the models see them: capitals and digits count as one character each.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzA0+/_=-"
@@ -30,12 +34,18 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzA0+/_=-"
 _SPANS = "array<struct<start:int, rank:int, kind:string, stop:int, hit:string>>"
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` worked out once, however often a function inside ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _spans(text: Column, pattern: str, kind: str, rank: int, value_group: int = 0, min_value: int = 0) -> Column:
     """All leftmost non-overlapping matches as (start, rank, kind, stop, hit), in code points.
 
     The text between the matches and the matches themselves take turns, so their
     lengths add up to the positions.  Matches with a value shorter than
-    ``min_value`` are dropped after the search.
+    ``min_value`` are dropped after the search.  Growing an array copies it, so the
+    matches are placed in blocks of ``BLOCK``, each from where the one before it ends.
     """
     hits, values = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, value_group))
     rows = F.arrays_zip(hits.alias("hit"), values.alias("value"), F.split(text, pattern, -1).alias("gap"))
@@ -50,8 +60,24 @@ def _spans(text: Column, pattern: str, kind: str, rank: int, value_group: int =
         kept = F.when(F.length(row["value"]) >= min_value, F.concat(state["found"], F.array(span)))
         return F.struct(stop.alias("at"), kept.otherwise(state["found"]).alias("found"))
 
-    begin = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(rows, begin, step)["found"]).otherwise(none)
+    def placed(block: Column, at: Column) -> Column:
+        return F.aggregate(block, F.struct(at.alias("at"), none.alias("found")), step)["found"]
+
+    def length(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda n, row: n + F.length(row["gap"]) + F.coalesce(F.length(row["hit"]), F.lit(0)))
+
+    def starts(blocks: Column) -> Column:
+        return F.aggregate(F.transform(blocks, length), F.array(F.lit(0)), lambda at, n: F.concat(at, F.array(F.element_at(at, -1) + n)))
+
+    def in_blocks(found: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(found), F.lit(BLOCK))
+        return F.transform(firsts, lambda first: F.slice(found, first, F.lit(BLOCK)))
+
+    def all_placed(blocks: Column) -> Column:
+        whole = F.slice(starts(blocks), F.lit(1), F.size(blocks))
+        return F.flatten(F.zip_with(blocks, whole, placed))
+
+    return F.when(text.rlike(pattern), _with(_with(rows, in_blocks), all_placed)).otherwise(none)
 
 
 def base_spans(text: Column) -> Column:
@@ -73,11 +99,14 @@ def learn_randomness(samples: DataFrame) -> list[float]:
     """Log-ratio of every pair of characters: above 0 where random strings have it more often.
 
     ``samples`` has ``token`` and ``is_secret``; null tokens and characters outside
-    the alphabet are passed over.  Counts are smoothed by one.  The driver receives
-    one row for each pair of the 33 characters at most.
+    the alphabet are passed over.  Counts are smoothed by one, and both models leave the
+    share ``UNKNOWN`` to any character, since other texts have words that these samples
+    lack.  The driver receives one row for each pair of the 33 characters at most.
     """
-    plain = _characters(F.col("token"))
-    pairs = F.transform(F.sequence(F.lit(1), F.length("token") - 1), lambda i: F.substr(plain, i, F.lit(2)))
+    pairs = _with(
+        _characters(F.col("token")),
+        lambda plain: F.transform(F.sequence(F.lit(1), F.length(plain) - 1), lambda i: F.substr(plain, i, F.lit(2))),
+    )
     counted = (
         samples.filter(F.length("token") > 1)
         .select("is_secret", F.explode(pairs).alias("pair"))
@@ -85,14 +114,18 @@ def learn_randomness(samples: DataFrame) -> list[float]:
         .groupBy("pair")
         .agg(F.count_if("is_secret").alias("secret"), F.count_if(~F.col("is_secret")).alias("ordinary"))
     )
-    ratio = F.log(F.col("secret") + 1) - F.log(F.col("ordinary") + 1)
-    after = counted.groupBy(F.substring("pair", 1, 1).alias("first")).agg(
-        (F.log(F.sum("secret") + len(ALPHABET)) - F.log(F.sum("ordinary") + len(ALPHABET))).alias("norm")
+    totals = counted.groupBy(F.substring("pair", 1, 1).alias("first")).agg(
+        F.sum("secret").alias("secret_all"), F.sum("ordinary").alias("ordinary_all")
     )
+
+    def share(kind: str) -> Column:
+        seen = (F.col(kind) + 1) / (F.col(f"{kind}_all") + len(ALPHABET))
+        return (1 - UNKNOWN) * seen + UNKNOWN / len(ALPHABET)
+
     weights = {
         row["pair"]: row["weight"]
-        for row in counted.join(after, F.substring("pair", 1, 1) == F.col("first"))
-        .select("pair", (ratio - F.col("norm")).alias("weight"))
+        for row in counted.join(totals, F.substring("pair", 1, 1) == F.col("first"))
+        .select("pair", F.log(share("secret") / share("ordinary")).alias("weight"))
         .collect()
     }
     return [weights.get(a + b, 0.0) for a in ALPHABET for b in ALPHABET]
@@ -110,18 +143,25 @@ def randomness(token: Column, weights: list[float]) -> Column:
 def labelled_tokens(docs: DataFrame, *, id_col: str, text_col: str, sample_docs: int = 20_000) -> DataFrame:
     """Samples for ``learn_randomness`` out of running text: ``token, is_secret``.
 
-    Access keys and hexadecimal strings are secrets by their format; words of
-    letters, joined by hyphens or underscores, are ordinary.  About ``sample_docs``
-    documents are read, chosen by a hash of their id.
+    Access keys and hexadecimal strings are secrets by their format.  They are few and of
+    two alphabets, so each document adds a random string in base 64 and one of letters and
+    digits, both made from a hash of its id.  The ordinary samples are the different words,
+    each joined to itself or to a number in one of the ways of names in code, files and
+    addresses.  About ``sample_docs`` documents are read, chosen by a hash of their id.
     """
     step = max(1, docs.count() // sample_docs)
     text = F.col(text_col)
     chosen = docs.filter(F.pmod(F.xxhash64(id_col), F.lit(step)) == 0)
     secret = F.transform(F.concat(*(_spans(text, p, "", 0) for p in (ACCESS, HEX))), lambda s: s["hit"])
-    ordinary = F.filter(F.regexp_extract_all(text, F.lit(ORDINARY), F.lit(0)), lambda t: F.length(t) >= 8)
-    return chosen.select(F.explode(secret).alias("token"), F.lit(True).alias("is_secret")).unionByName(
-        chosen.select(F.explode(ordinary).alias("token"), F.lit(False).alias("is_secret"))
-    )
+    words = chosen.select(F.explode(F.regexp_extract_all(text, F.lit(ORDINARY), F.lit(0))).alias("word")).distinct()
+    mark = F.xxhash64("word")
+    number = F.pmod(mark, F.lit(100_000)).cast("string")
+    endings = [F.concat(F.lit(sign), "word") for sign in "_-/"] + [F.initcap("word"), F.upper("word"), F.concat(F.lit("_"), number)]
+    ending = F.element_at(F.array(*endings), (F.pmod(mark, F.lit(len(endings))) + 1).cast("int"))
+    names = words.select(F.concat("word", ending).alias("token"), F.lit(False).alias("is_secret"))
+    digest = F.base64(F.unhex(F.sha2(F.col(id_col).cast("string").cast("binary"), 512)))
+    made = F.array(F.rtrim(digest, F.lit("=")), F.regexp_replace(digest, "[+/=]", ""))
+    return chosen.select(F.explode(F.concat(secret, made)).alias("token"), F.lit(True).alias("is_secret")).unionByName(names)
 
 
 def secret_spans(text: Column, weights: list[float], *, min_randomness: float = 0.5) -> tuple[Column, Column]:
