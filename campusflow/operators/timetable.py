@@ -1,4 +1,9 @@
-"""Class sections whose weekly hours overlap in a room, for a teacher or for students."""
+"""Class sections whose weekly hours overlap in a room, for a teacher or for students.
+
+Sections and seats repeat few values, so their files are many times smaller than their
+rows.  Joins that could take them for small tables, and send them whole to every machine,
+are asked to sort and merge instead.
+"""
 
 from __future__ import annotations
 
@@ -39,10 +44,10 @@ def _plans(held: DataFrame) -> tuple[DataFrame, DataFrame]:
     shape = [c for c in held.columns if c != "class_id"]
     name = F.struct(F.count("*"), F.bit_xor(F.xxhash64(*shape)), F.bit_xor(F.xxhash64(*reversed(shape))))
     plan_of = held.groupBy("class_id").agg(name.alias("plan"))
-    slots = held.join(plan_of, "class_id").select("plan", *shape).distinct()
+    slots = held.join(plan_of.hint("merge"), "class_id").select("plan", *shape).distinct()
     place = [c for c in shape if c not in ("begin", "finish")]
     others = slots.select(*place, F.col("plan").alias("other"), F.col("begin").alias("_begin"), F.col("finish").alias("_finish"))
-    overlaps = slots.join(others, place).filter("begin < _finish and _begin < finish").select("plan", "other").distinct()
+    overlaps = slots.join(others.hint("merge"), place).filter("begin < _finish and _begin < finish").select("plan", "other").distinct()
     return plan_of, overlaps
 
 
@@ -51,18 +56,18 @@ def _clashing_sections(class_section: DataFrame, place: str, out: str) -> DataFr
     plan_of, overlaps = _plans(meetings(class_section, place))
     sizes = plan_of.groupBy(F.col("plan").alias("other")).agg(F.count("*").alias("_sections"))
     # Every plan overlaps with itself, so each section has counted itself once.
-    per_plan = overlaps.join(sizes, "other").groupBy("plan").agg((F.sum("_sections") - 1).alias(out))
-    return plan_of.join(per_plan.filter(F.col(out) > 0), "plan").select("class_id", out)
+    per_plan = overlaps.join(sizes.hint("merge"), "other").groupBy("plan").agg((F.sum("_sections") - 1).alias(out))
+    return plan_of.hint("merge").join(per_plan.filter(F.col(out) > 0), "plan").select("class_id", out)
 
 
 def _clashing_students(class_section: DataFrame, enrollment: DataFrame) -> DataFrame:
     """(class_id, students): the section's students who sit in another section at the same time."""
     plan_of, overlaps = _plans(meetings(class_section))
-    seats = enrollment.select("class_id", "stu_id").distinct().join(plan_of, "class_id")
+    seats = enrollment.select("class_id", "stu_id").distinct().join(plan_of.hint("merge"), "class_id")
     held = seats.groupBy("stu_id", "plan").agg(F.count("*").alias("_sections"))
     others = held.select("stu_id", F.col("plan").alias("other"), F.col("_sections").alias("_others"))
-    busy = held.join(overlaps, "plan").join(others, ["stu_id", "other"]).filter("plan != other or _others > 1")
-    clashing = seats.join(busy.select("stu_id", "plan").distinct(), ["stu_id", "plan"], "left_semi")
+    busy = held.hint("merge").join(overlaps, "plan").join(others.hint("merge"), ["stu_id", "other"]).filter("plan != other or _others > 1")
+    clashing = seats.join(busy.select("stu_id", "plan").distinct().hint("merge"), ["stu_id", "plan"], "left_semi")
     return clashing.groupBy("class_id").agg(F.count("*").alias("students"))
 
 

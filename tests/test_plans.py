@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from campusflow.operators import timetable
 from campusflow.plans import integrity, payroll, reports, transitions
 
 from tests.conftest import data_dir
@@ -109,3 +110,14 @@ def test_running_counts_never_window_a_whole_target(spark, name):
     for spec in partitions:
         # Inside a (target, bucket) window, or over per-bucket totals only.
         assert "_rb" in spec or "_rk" in spec, spec
+
+
+def test_timetable_clashes_send_no_table_whole_to_every_machine(spark):
+    sections = spark.createDataFrame(
+        [("a", "t", "2023-01", "周一8:00-10:00", "周三8:00-10:00", "101"), ("b", "t", "2023-01", "周一9:00-11:00", "周五8:00-10:00", "101")],
+        "class_id string, teacher_id string, semester string, start_time string, end_time string, room string",
+    )
+    seats = spark.createDataFrame([("a", "s"), ("b", "s"), ("b", "u")], "class_id string, stu_id string")
+    clashes = timetable.timetable_clashes(sections, seats)
+    assert sorted(map(tuple, clashes.collect())) == [("a", 1, 1, 1), ("b", 1, 1, 1)]
+    assert "Broadcast" not in _plan(clashes)
