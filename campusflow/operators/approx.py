@@ -23,7 +23,14 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_students_per_course(exam_score: DataFrame) -> DataFrame:
-    return exam_score.groupBy("course_id").agg(
+    """Estimated number of students per course.
+
+    A sketch takes 13 KB, so scores are first brought into the order of their courses: a
+    task then holds the sketches of few courses, not of all, and a large course still
+    spans several tasks.
+    """
+    pairs = exam_score.select("course_id", "stu_id").repartitionByRange("course_id", "stu_id")
+    return pairs.groupBy("course_id").agg(
         F.approx_count_distinct("stu_id", DISTINCT_RSD).cast("double").alias("est_students")
     )
 

@@ -29,6 +29,16 @@ def test_distinct_students_per_course(spark, loc):
         assert abs(got[course] - len(ids)) <= max(0.05 * len(ids), 2)
 
 
+def test_sketches_are_made_from_few_courses_at_a_time(spark):
+    """Every part of the table names all courses; a task must still hold only some of their sketches."""
+    scores = spark.range(0, 4000, 1, 8).selectExpr("concat('C', id % 100) as course_id", "concat('S', id) as stu_id")
+    counted = approx.approx_distinct_students_per_course(scores)
+    counts = {r["course_id"]: r["est_students"] for r in counted.collect()}
+    assert len(counts) == 100 and all(abs(n - 40) <= 2 for n in counts.values())
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [course_id" in plan
+
+
 def test_score_quantiles_rank_rule(spark, loc):
     scores = defaultdict(list)
     for e in rows(loc, "exam_score"):
