@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from campusflow.sources.tables import TASK_SIZES, scan_table
+from campusflow.sources.tables import FIRST_PARTITIONS, TASK_SIZES, scan_table
 from tests.conftest import data_dir
 
 SHUFFLED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -19,3 +19,13 @@ def test_own_settings_stay(spark):
     session.conf.set(SHUFFLED, "48m")
     scan_table(session, data_dir("sf0.01"), "course")
     assert session.conf.get(SHUFFLED) == "48m"
+
+
+def test_enough_partitions_for_large_tables(spark):
+    session = spark.newSession()
+    key, count = FIRST_PARTITIONS
+    scan_table(session, data_dir("sf0.01"), "course")
+    assert session.conf.get(key, None) is None  # the test session has its own number of partitions
+    session.conf.unset("spark.sql.shuffle.partitions")
+    scan_table(session, data_dir("sf0.01"), "course")
+    assert session.conf.get(key) == count
