@@ -20,18 +20,16 @@ from campusflow.sources.tables import School
 LOAD_ORDER = ("dormitory", "employee", "course", "student", "class_section", "exam_score", "salary")
 
 
-def refusals(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """(kept rows, refused rows with ``reason`` and ``copies``) of one table.
+def judged(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """The rows of one table with their ``copies`` and the ``reason`` to refuse all of them, if any.
 
     ``parents`` holds the kept rows of the tables it refers to.  A row is refused for the
     first that applies: column_rule, orphan (a non-NULL foreign key matches no kept row),
-    repeated_key (another row with its key is kept).  Of rows that share a key, the
-    smallest by all columns is kept.  Equal rows are counted before anything else, so a
-    key that fills much of the table stays cheap; ``copies`` says how many were refused.
+    and later repeated_key.  Equal rows are counted before anything else, so a key that
+    fills much of the table stays cheap.
     """
-    key = PRIMARY_KEYS.get(table)
     columns = df.columns
-    rows = df.groupBy(*columns).agg(F.count("*").alias("copies")) if key else df.withColumn("copies", F.lit(1).cast("long"))
+    rows = df.groupBy(*columns).agg(F.count("*").alias("copies")) if table in PRIMARY_KEYS else df.withColumn("copies", F.lit(1).cast("long"))
     orphan = F.lit(False)
     for name, (child, column, parent, parent_column) in FOREIGN_KEYS.items():
         if child == table:
@@ -39,14 +37,28 @@ def refusals(df: DataFrame, table: str, parents: dict[str, DataFrame]) -> tuple[
             rows = rows.join(held, column, "left")
             orphan = orphan | (F.col(column).isNotNull() & F.col(name).isNull())
     reason = F.when(~row_is_valid(table), "column_rule").when(orphan, "orphan")
-    rows = rows.select(*columns, "copies", reason.alias("reason"))
-    if not key:
-        return rows.filter("reason is null").select(*columns), rows.filter("reason is not null")
-    good, whole = rows.filter("reason is null"), F.struct(*columns)
-    kept = good.groupBy(*key).agg(F.min(whole).alias("_kept"))
-    again = good.join(kept, list(key)).withColumn("copies", F.col("copies") - F.when(whole.eqNullSafe(F.col("_kept")), 1).otherwise(0))
-    again = again.filter("copies > 0").select(*columns, "copies", F.lit("repeated_key").alias("reason"))
-    return kept.select("_kept.*"), rows.filter("reason is not null").unionByName(again)
+    return rows.select(*columns, "copies", reason.alias("reason"))
+
+
+def kept_rows(rows: DataFrame, table: str) -> DataFrame:
+    """The ``judged`` rows without a reason; of those that share a key, the smallest by all columns."""
+    good, key = rows.filter("reason is null").drop("copies", "reason"), PRIMARY_KEYS.get(table)
+    return good.groupBy(*key).agg(F.min(F.struct(*good.columns)).alias("_kept")).select("_kept.*") if key else good
+
+
+def refused_rows(rows: DataFrame, kept: DataFrame, table: str) -> DataFrame:
+    """The ``judged`` rows that are not among the ``kept``: with repeated_key if another row, or copy, with their key is."""
+    key = PRIMARY_KEYS.get(table)
+    if key:
+        holders = kept.select(*key, F.struct(*kept.columns).alias("_kept"))
+        good = F.col("reason").isNull()
+        stays = good & F.struct(*kept.columns).eqNullSafe(F.col("_kept"))
+        rows = rows.join(holders, list(key), "left").select(
+            *kept.columns,
+            (F.col("copies") - F.when(stays, 1).otherwise(0)).alias("copies"),
+            F.when(good & F.col("_kept").isNotNull(), "repeated_key").otherwise(F.col("reason")).alias("reason"),
+        )
+    return rows.filter("reason is not null and copies > 0")
 
 
 def load_school_database(db: School, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
@@ -59,9 +71,9 @@ def load_school_database(db: School, store: Callable[[DataFrame, str], DataFrame
     kept: dict[str, DataFrame] = {}
     counts = []
     for table in LOAD_ORDER:
-        good, refused = refusals(db.table(table), table, kept)
-        kept[table] = store(good, table)
-        refused = store(refused, f"refused/table_name={table}")
+        rows = judged(db.table(table), table, kept)
+        kept[table] = store(kept_rows(rows, table), table)
+        refused = store(refused_rows(rows, kept[table], table), f"refused/table_name={table}")
         fates = kept[table].select(F.lit("rows_kept").alias("reason"), F.lit(1).cast("long").alias("copies"))
         counts.append(
             fates.unionByName(refused.select("reason", "copies")).agg(
