@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from campusflow.sources.tables import FIRST_PARTITIONS, TASK_SIZES, scan_table
+from campusflow.sources.tables import FIRST_PARTITIONS, OWN_PARTITION_SIZE, TASK_SIZES, limit_task_sizes, scan_table
 from tests.conftest import data_dir
 
 SHUFFLED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -25,16 +25,16 @@ def test_enough_partitions_for_large_tables(spark):
     session = spark.newSession()
     key, count = FIRST_PARTITIONS
     scan_table(session, data_dir("sf0.01"), "course")
-    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert session.conf.get(key) == count  # although the test session has its own number of partitions
+    assert session.conf.get(key, None) is None  # the test session has its own number of partitions
     session.conf.unset("spark.sql.shuffle.partitions")
     scan_table(session, data_dir("sf0.01"), "course")
     assert session.conf.get(key) == count
 
 
-def test_own_first_partitions_stay(spark):
+def test_own_number_of_partitions_gives_way_to_large_tables(spark):
     session = spark.newSession()
-    key, _ = FIRST_PARTITIONS
-    session.conf.set(key, "50")
-    scan_table(session, data_dir("sf0.01"), "course")
-    assert session.conf.get(key) == "50"
+    key, count = FIRST_PARTITIONS
+    limit_task_sizes(session, 8 * OWN_PARTITION_SIZE - 1)
+    assert session.conf.get(key, None) is None
+    limit_task_sizes(session, 8 * OWN_PARTITION_SIZE)
+    assert session.conf.get(key) == count
